@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 
 NODE_DDL = "struct<key:string,text:string,kind:string,v:variant>"
 
-_EMPTY = F.array().cast(f"array<{NODE_DDL}>")
+
+
+def _empty() -> Column:
+    return F.array().cast(f"array<{NODE_DDL}>")
 
 
 def _col(c) -> Column:
@@ -121,7 +124,7 @@ def object_entries(text: Column, prefix: Column | None = None) -> Column:
             key = F.concat(prefix, F.lit("."), key)
         return _node(key, p["e"]["value"], p["v"])
 
-    return F.coalesce(F.transform(pairs, to_node), _EMPTY)
+    return F.coalesce(F.transform(pairs, to_node), _empty())
 
 
 def array_elements(text: Column) -> Column:
@@ -130,7 +133,7 @@ def array_elements(text: Column) -> Column:
         F.from_json(text, "array<string>").alias("t"),
         F.from_json(text, "array<variant>").alias("v"),
     )
-    return F.coalesce(F.transform(pairs, lambda p: _node(F.lit(None), p["t"], p["v"])), _EMPTY)
+    return F.coalesce(F.transform(pairs, lambda p: _node(F.lit(None), p["t"], p["v"])), _empty())
 
 
 def dedupe_keys(nodes: Column) -> Column:
@@ -155,7 +158,7 @@ def _member(node: Column, token: str) -> Column:
     """``[node[token]]`` for an object node holding ``token``, else ``[]``.
     A repeated key yields its last value."""
     found = F.filter(object_entries(node["text"]), lambda e: e["key"] == F.lit(token))
-    return F.when(node["kind"] == "object", F.slice(F.reverse(found), 1, 1)).otherwise(_EMPTY)
+    return F.when(node["kind"] == "object", F.slice(F.reverse(found), 1, 1)).otherwise(_empty())
 
 
 def _step(nodes: Column, token: str) -> Column:
@@ -167,7 +170,7 @@ def _step(nodes: Column, token: str) -> Column:
         return (
             F.when(el["kind"] == "object", _member(el, token))
             .when(el["kind"] == "array", deeper)
-            .otherwise(_EMPTY)
+            .otherwise(_empty())
         )
 
     def visit(n):
@@ -175,7 +178,7 @@ def _step(nodes: Column, token: str) -> Column:
         return (
             F.when(n["kind"] == "object", _member(n, token))
             .when(n["kind"] == "array", through)
-            .otherwise(_EMPTY)
+            .otherwise(_empty())
         )
 
     return F.flatten(F.transform(nodes, visit))
@@ -196,11 +199,11 @@ def records(root: Column, path: str | None) -> Column:
     record.
     """
     tokens = path_tokens(path)
-    nodes = F.when(root.isNull(), _EMPTY).otherwise(F.array(root))
+    nodes = F.when(root.isNull(), _empty()).otherwise(F.array(root))
     for token in tokens:
         nodes = _step(nodes, token)
     if not tokens:
-        return F.when(root.isNull(), _EMPTY).when(
+        return F.when(root.isNull(), _empty()).when(
             root["kind"] == "array", array_elements(root["text"])
         ).otherwise(F.array(root))
     return F.flatten(
@@ -227,7 +230,7 @@ def flatten_start(node: Column) -> Column:
             node["v"].alias("v"),
         )
     )
-    return F.when(node.isNull(), _EMPTY).when(
+    return F.when(node.isNull(), _empty()).when(
         node["kind"] == "object", dedupe_keys(object_entries(node["text"]))
     ).otherwise(wrapped)
 
