@@ -238,22 +238,30 @@ def flatten_start(node: Column) -> Column:
 def flatten_round(leaves: Column) -> Column:
     """One more level: replace each object leaf by its members, keyed
     ``parent.child``; a no-op once no object is left."""
-    expanded = F.flatten(
-        F.transform(
-            leaves,
-            lambda e: F.when(
-                e["kind"] == "object", dedupe_keys(object_entries(e["text"], e["key"]))
-            ).otherwise(F.array(e)),
+
+    def expand(ls):
+        expanded = F.flatten(
+            F.transform(
+                ls,
+                lambda e: F.when(
+                    e["kind"] == "object", dedupe_keys(object_entries(e["text"], e["key"]))
+                ).otherwise(F.array(e)),
+            )
         )
-    )
-    return F.when(F.exists(leaves, lambda e: e["kind"] == "object"), expanded).otherwise(leaves)
+        return F.when(F.exists(ls, lambda e: e["kind"] == "object"), expanded).otherwise(ls)
+
+    return let(leaves, expand)
 
 
 def flatten_finish(leaves: Column, max_depth: int) -> Column:
     """Collapse keys produced twice; fail if objects remain below the depth."""
-    deep = F.exists(leaves, lambda e: e["kind"] == "object")
-    too_deep = F.raise_error(F.lit(f"record nested deeper than {max_depth} levels"))
-    return F.when(deep, too_deep.cast(f"array<{NODE_DDL}>")).otherwise(dedupe_keys(leaves))
+
+    def finish(ls):
+        deep = F.exists(ls, lambda e: e["kind"] == "object")
+        too_deep = F.raise_error(F.lit(f"record nested deeper than {max_depth} levels"))
+        return F.when(deep, too_deep.cast(f"array<{NODE_DDL}>")).otherwise(dedupe_keys(ls))
+
+    return let(leaves, finish)
 
 
 def normalized_name(name) -> Column:
