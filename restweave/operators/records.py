@@ -18,13 +18,23 @@ DOC = "_doc"
 ROOT = "_root"
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``name`` = ``expr`` as the output of a one-row generator.
+
+    The optimizer pushes filters through projections by substituting the
+    projected expression, which would re-run an expensive JSON expression
+    once per predicate.  A generator's output cannot be substituted, so the
+    expression is evaluated exactly once per row."""
+    rest = [F.col(f"`{c}`") for c in df.columns if c != name]
+    return df.select(*rest, F.explode(F.array(expr)).alias(name))
+
+
 def good_responses(attempts: DataFrame, body: str = "body") -> DataFrame:
     """Attempts with status 200 whose body is one JSON document.
 
     Adds the parsed document as ``_doc`` so later steps parse it once."""
-    return attempts.withColumn(DOC, J.parse_document(body)).where(
-        (F.col("status") == 200) & F.col(DOC).isNotNull()
-    )
+    ok = attempts.where(F.col("status") == 200)
+    return computed_once(ok, DOC, J.parse_document(body)).where(F.col(DOC).isNotNull())
 
 
 def _records_for(paths: str | None | Mapping[int, str | None], spec_col: str) -> Column:
@@ -54,12 +64,15 @@ def explode_records(
     a document without records keeps one row with NULL position and record.
     """
     if DOC not in docs.columns:
-        docs = docs.withColumn(DOC, J.parse_document(body))
+        docs = computed_once(docs, DOC, J.parse_document(body))
     with_root = docs.withColumn(ROOT, J.root_node(body, DOC))
     found = with_root.withColumn("_records", _records_for(paths, spec_col))
-    explode = F.posexplode_outer if outer else F.posexplode
     rest = [c for c in found.columns if c not in (ROOT, "_records")]
-    out = found.select(*rest, explode("_records").alias("_pos", "record"))
+    # posexplode_outer: a plain posexplode makes the optimizer add a
+    # size(_records) > 0 filter below the generator, re-running the walk.
+    out = found.select(*rest, F.posexplode_outer("_records").alias("_pos", "record"))
+    if not outer:
+        out = out.where(F.col("_pos").isNotNull())
     return out.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
@@ -71,9 +84,9 @@ def count_records(
 ) -> DataFrame:
     """Adds ``records``: the number of records each document holds."""
     if DOC not in docs.columns:
-        docs = docs.withColumn(DOC, J.parse_document(body))
+        docs = computed_once(docs, DOC, J.parse_document(body))
     with_root = docs.withColumn(ROOT, J.root_node(body, DOC))
-    return with_root.withColumn("records", F.size(_records_for(paths, spec_col)).cast("int")).drop(ROOT)
+    return computed_once(with_root, "records", F.size(_records_for(paths, spec_col)).cast("int")).drop(ROOT)
 
 
 def flatten_records(df: DataFrame, record: str = "record", out: str = "leaves", max_depth: int = 8) -> DataFrame:
@@ -88,7 +101,7 @@ def flatten_records(df: DataFrame, record: str = "record", out: str = "leaves",
     df = df.withColumn(out, J.flatten_start(F.col(record)))
     for _ in range(max_depth - 1):
         df = df.withColumn(out, J.flatten_round(F.col(out)))
-    return df.withColumn(out, J.flatten_finish(F.col(out), max_depth))
+    return computed_once(df, out, J.flatten_finish(F.col(out), max_depth))
 
 
 def with_normalized_keys(df: DataFrame, leaves: str = "leaves") -> DataFrame:

@@ -120,8 +120,23 @@ class Spec:
     task_name: str | None
 
 
+_CACHE: dict = {}
+
+
+def _cached(spark: SparkSession, folder: str, what: str, build):
+    """Configuration tables are read once per session and folder."""
+    key = (spark.sparkContext.applicationId, folder, what)
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]
+
+
 def load_specs(spark: SparkSession, folder: str) -> dict[int, Spec]:
     """All job specs by id (a small configuration table)."""
+    return _cached(spark, folder, "specs", lambda: _load_specs(spark, folder))
+
+
+def _load_specs(spark: SparkSession, folder: str) -> dict[int, Spec]:
     rows = parse_job_specs(read_table(spark, folder, "job_specs")).collect()
     out = {}
     for r in rows:
@@ -160,19 +175,34 @@ def spec_paths(spark: SparkSession, folder: str) -> dict[int, str | None]:
 
 def load_schema(spark: SparkSession, folder: str, schema_id: int) -> list[Field]:
     """Declared fields of one schema document, in order."""
-    rows = (
-        parse_schema_docs(read_table(spark, folder, "schema_docs").where(F.col("schema_id") == schema_id))
-        .orderBy("ordinal")
-        .collect()
-    )
-    if not rows:
+    fields = load_all_schemas(spark, folder).get(schema_id)
+    if not fields:
         raise ValueError(f"no schema document {schema_id}")
-    return [Field(r.name, r.type, bool(r.nullable)) for r in rows]
+    return fields
 
 
 def load_all_schemas(spark: SparkSession, folder: str) -> dict[int, list[Field]]:
-    rows = parse_schema_docs(read_table(spark, folder, "schema_docs")).orderBy("schema_id", "ordinal").collect()
-    out: dict[int, list[Field]] = {}
-    for r in rows:
-        out.setdefault(int(r.schema_id), []).append(Field(r.name, r.type, bool(r.nullable)))
-    return out
+    """Declared fields of every schema document (a small configuration table)."""
+
+    def build():
+        rows = parse_schema_docs(read_table(spark, folder, "schema_docs")).collect()
+        out: dict[int, list[Field]] = {}
+        for r in sorted(rows, key=lambda r: (r.schema_id, r.ordinal)):
+            out.setdefault(int(r.schema_id), []).append(Field(r.name, r.type, bool(r.nullable)))
+        return out
+
+    return _cached(spark, folder, "schemas", build)
+
+
+def parse_job_specs_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Job specs validated and flattened into typed reader options."""
+    out = parse_job_specs(read_table(spark, folder, "job_specs"))
+    return out.select(
+        "spec_id", "spec_name", "valid", "reason", "url", "strategy", "pagination", "json_path", "param_key",
+        "chunk_size", "schema_id", "infer_schema",
+    )
+
+
+def parse_schema_docs_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared schema documents as typed field lists."""
+    return parse_schema_docs(read_table(spark, folder, "schema_docs"))

@@ -113,3 +113,9 @@ def ingest_spec(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
     recs = spec_records(spark, folder, spec_id)
     bound = [(n, "string", True, R.leaf_by_name(F.col("leaves"), n)) for n in names]
     return recs.select(*keys, *R.typed_fields(bound))
+
+
+def ingest_from_spec(spark: SparkSession, folder: str, spec_id: int = 2) -> DataFrame:
+    """Generic entry point: the typed table of one spec of ``job_specs``
+    (by default the shipments spec), with its path and schema source."""
+    return ingest_spec(spark, folder, spec_id)

@@ -357,3 +357,37 @@ def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("attempts") / F.col("_all")).alias("share"),
         "rank",
     )
+
+
+# ------------------------------------------------------ approximate views
+
+
+def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per spec: exact count of latencies and approximate p50/p90/p99 from a
+    mergeable quantile sketch (rank error at most 1/10000 of n), each an
+    observed latency."""
+    a = attempts(spark, folder).where(F.col("elapsed_ms").isNotNull())
+    q = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], 10000)
+    return a.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "spec_id", "n",
+        F.col("_q")[0].cast("bigint").alias("p50_ms"),
+        F.col("_q")[1].cast("bigint").alias("p90_ms"),
+        F.col("_q")[2].cast("bigint").alias("p99_ms"),
+    )
+
+
+HEAVY_SHARE = 0.05
+
+
+def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot request keys per spec: keys taking at least 5% of the spec's
+    keyed attempts.  Per-key counts come from a map-side combined
+    aggregation, so they are exact and the hot key never concentrates."""
+    a = attempts(spark, folder).where(F.col("request_key").isNotNull())
+    per_key = a.groupBy("spec_id", "request_key").agg(F.count(F.lit(1)).alias("attempts"))
+    totals = per_key.groupBy("spec_id").agg(F.sum("attempts").alias("_n"))
+    return (
+        per_key.join(totals, "spec_id")
+        .where(F.col("attempts") >= F.lit(HEAVY_SHARE) * F.col("_n"))
+        .select("spec_id", "request_key", "attempts")
+    )

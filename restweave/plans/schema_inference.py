@@ -51,3 +51,104 @@ def probe_field_names(spark: SparkSession, folder: str, spec_id: int) -> list[st
         .collect()
     )
     return [r.name for r in rows]
+
+
+SAMPLE_SIZE = 100
+
+
+def sample_schema_inference(spark: SparkSession, folder: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """Field names inferred from each spec's first ``sample_size`` records
+    (by requested_at, response_id, position) instead of one, so keys that
+    appear only later still get a column.
+
+    The first-N selection is a row-number filter, which Spark evaluates as
+    a per-partition top-N before the shuffle, so only N rows per spec and
+    partition move; only the sample is flattened."""
+    from pyspark.sql import Window
+
+    paths = S.spec_paths(spark, folder)
+    good = R.good_responses(attempts(spark, folder).where(F.col("spec_id").isin(list(paths))))
+    recs = R.explode_records(good, paths).drop("body", R.DOC)
+    w = Window.partitionBy("spec_id").orderBy("requested_at", "response_id", "position")
+    sample = recs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= sample_size)
+    flat = R.flatten_records(sample)
+    keys = flat.select("spec_id", "_rank", F.posexplode("leaves").alias("_i", "leaf")).select(
+        "spec_id", "_rank", "_i", F.col("leaf.key").alias("name")
+    )
+    sizes = sample.groupBy("spec_id").agg(F.count(F.lit(1)).alias("sample_size"))
+    per_key = keys.groupBy("spec_id", "name").agg(
+        F.min(F.struct("_rank", "_i")).alias("_first"),
+        F.count_distinct("_rank").alias("records_with_key"),
+    )
+    order = Window.partitionBy("spec_id").orderBy("_first")
+    return per_key.join(sizes, "spec_id").select(
+        "spec_id",
+        "name",
+        F.row_number().over(order).cast("int").alias("first_seen"),
+        "records_with_key",
+        "sample_size",
+    )
+
+
+def value_class(leaf) -> F.Column:
+    """JSON class of a non-null flattened value: boolean, integer, float,
+    timestamp (ISO 8601 text) or string (other text and arrays)."""
+    from restweave.functions.coerce import iso_instant
+
+    s = F.schema_of_variant(leaf["v"])
+    integer = s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
+    return (
+        F.when(leaf["kind"] == "boolean", F.lit("boolean"))
+        .when((leaf["kind"] == "number") & integer, F.lit("integer"))
+        .when(leaf["kind"] == "number", F.lit("float"))
+        .when((leaf["kind"] == "string") & iso_instant(leaf["text"]).isNotNull(), F.lit("timestamp"))
+        .otherwise(F.lit("string"))
+    )
+
+
+_CLASS_TYPE = {"boolean": "boolean", "integer": "long", "float": "double", "timestamp": "timestamp", "string": "string"}
+
+
+def profile_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per spec and flattened key: non-null and null counts, the JSON classes
+    its values take and a proposed column type."""
+    recs = all_spec_records(spark, folder)
+    leaves = recs.select("spec_id", F.explode("leaves").alias("leaf"))
+    classed = leaves.select(
+        "spec_id",
+        F.col("leaf.key").alias("key"),
+        (F.col("leaf.kind") == "null").alias("_null"),
+        F.when(F.col("leaf.kind") != "null", value_class(F.col("leaf"))).alias("_class"),
+    )
+    agg = classed.groupBy("spec_id", "key").agg(
+        F.count(F.when(~F.col("_null"), 1)).alias("values"),
+        F.count(F.when(F.col("_null"), 1)).alias("nulls"),
+        F.array_sort(F.collect_set("_class")).alias("kinds"),
+    )
+    mapping = F.create_map(*[F.lit(x) for kv in _CLASS_TYPE.items() for x in kv])
+    proposed = (
+        F.when(F.size("kinds") == 1, mapping[F.col("kinds")[0]])
+        .when(F.array_sort("kinds") == F.array(F.lit("float"), F.lit("integer")), F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+    return agg.withColumn("proposed", proposed)
+
+
+def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per spec, UTC day and key: records carrying the key, all records of
+    the spec that day, their ratio, and whether the key is new that day."""
+    from pyspark.sql import Window
+
+    recs = all_spec_records(spark, folder).withColumn("day", F.to_date("requested_at"))
+    totals = recs.groupBy("spec_id", "day").agg(F.count(F.lit(1)).alias("records"))
+    keys = recs.select(
+        "spec_id", "day", "response_id", "position",
+        F.explode(F.array_distinct(F.transform("leaves", lambda l: l["key"]))).alias("key"),
+    )
+    per_day = keys.groupBy("spec_id", "day", "key").agg(F.count(F.lit(1)).alias("records_with_key"))
+    first_day = F.min("day").over(Window.partitionBy("spec_id", "key"))
+    return per_day.join(totals, ["spec_id", "day"]).select(
+        "spec_id", "day", "key", "records_with_key", "records",
+        (F.col("records_with_key") / F.col("records")).alias("share"),
+        (F.col("day") == first_day).alias("new_key"),
+    )

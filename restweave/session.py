@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Response bodies may repeat an object key; the JSON rule used throughout is
 # that the later value wins.  VARIANT parsing rejects such documents unless
-# this setting is on.
-_JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# allowDuplicateKeys is on.  Landing timestamps are UTC and every day and
+# hour bucket is a UTC one, so the session computes in UTC.
+_JSON_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
