@@ -45,7 +45,8 @@ def let(value: Column, body) -> Column:
 
 
 def variant_kind(v: Column) -> Column:
-    """JSON kind of a VARIANT value; NULL for SQL NULL."""
+    """JSON kind of a VARIANT value; NULL for SQL NULL.  Walks the whole
+    value; :func:`value_kind` is the cheap form used on nodes."""
     s = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
@@ -58,11 +59,30 @@ def variant_kind(v: Column) -> Column:
     )
 
 
+def value_kind(text: Column, v: Column) -> Column:
+    """JSON kind of a value given as its node text and VARIANT.
+
+    Containers are recognised by the first character of the text and a
+    shallow cast of the VARIANT (a string that merely looks like JSON fails
+    the cast); scalars by their JSON spelling.  Nothing walks the subtree."""
+    first = F.substring(text, 1, 1)
+    spelled = F.to_json(v)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(F.is_variant_null(v), F.lit("null"))
+        .when((first == "{") & F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit("object"))
+        .when((first == "[") & F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
+        .when(spelled.startswith('"'), F.lit("string"))
+        .when(spelled.isin("true", "false"), F.lit("boolean"))
+        .otherwise(F.lit("number"))
+    )
+
+
 def _node(key: Column, text: Column, v: Column) -> Column:
     return F.struct(
         key.cast("string").alias("key"),
         text.alias("text"),
-        variant_kind(v).alias("kind"),
+        value_kind(text, v).alias("kind"),
         v.alias("v"),
     )
 
@@ -97,9 +117,9 @@ def root_node(text, parsed=None) -> Column:
     the text, so large bodies are parsed once."""
     t = _col(text)
     v = parse_document(t) if parsed is None else _col(parsed)
+    trimmed = F.trim(t)
 
     def build(n):
-        trimmed = F.trim(t)
         node_text = (
             F.when(n["kind"].isin("object", "array", "number", "boolean"), trimmed)
             .when(n["kind"] == "string", F.variant_get(n["v"], "$", "string"))
@@ -107,7 +127,7 @@ def root_node(text, parsed=None) -> Column:
         )
         return F.struct(n["key"], node_text.alias("text"), n["kind"], n["v"])
 
-    return F.when(v.isNull(), F.lit(None).cast(NODE_DDL)).otherwise(let(_node(F.lit(None), F.lit(None).cast("string"), v), build))
+    return F.when(v.isNull(), F.lit(None).cast(NODE_DDL)).otherwise(let(_node(F.lit(None), trimmed, v), build))
 
 
 def object_entries(text: Column, prefix: Column | None = None) -> Column:
@@ -154,11 +174,22 @@ def dedupe_keys(nodes: Column) -> Column:
     return let(nodes, with_nodes)
 
 
+def _variant_path(token: str) -> str:
+    escaped = token.replace("\\", "\\\\").replace('"', '\\"')
+    return f'$["{escaped}"]'
+
+
 def _member(node: Column, token: str) -> Column:
     """``[node[token]]`` for an object node holding ``token``, else ``[]``.
-    A repeated key yields its last value."""
-    found = F.filter(object_entries(node["text"]), lambda e: e["key"] == F.lit(token))
-    return F.when(node["kind"] == "object", F.slice(F.reverse(found), 1, 1)).otherwise(_empty())
+
+    The value is found through the node's VARIANT (a repeated key yields
+    its last value); only its text is taken from the ordered parse."""
+    v = F.try_variant_get(node["v"], _variant_path(token), "variant")
+    entries = F.filter(F.map_entries(F.from_json(node["text"], "map<string,string>")), lambda e: e["key"] == F.lit(token))
+    text = F.try_element_at(entries, F.lit(-1))["value"]
+    return F.when((node["kind"] == "object") & v.isNotNull(), F.array(_node(F.lit(token), text, v))).otherwise(
+        _empty()
+    )
 
 
 def _step(nodes: Column, token: str) -> Column:
