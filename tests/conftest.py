@@ -4,7 +4,14 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+TESTS = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, REPO)
+# Python workers start from the JVM's environment: make the package and the
+# test helpers importable there, as an installed package would be.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [REPO, TESTS] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+)
 
 
 def data_dir(scale: str) -> str:
