@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,41 @@ def rank_within(
         .withColumn(out, (F.col("_global") - F.col("_start") + 1).cast("int"))
         .drop("_global", "_start")
     )
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Adds ``out``: the largest ``value_col`` among rows whose ``order_col``
+    is strictly smaller (NULL when there is none).
+
+    A distributed prefix maximum: rows are cut into ordered buckets at
+    approximate quantiles of ``order_col`` (a deterministic expression, so a
+    recomputed task sees the same buckets); each bucket takes the maximum of
+    all earlier buckets from a table with one row per bucket, then finishes
+    with a window inside the bucket.  Rows with equal ``order_col`` share a
+    bucket and do not see each other."""
+    from pyspark.sql.types import TimestampType
+
+    per_key = df.groupBy(order_col).agg(F.max(value_col).alias("_key_max"))
+    is_ts = isinstance(df.schema[order_col].dataType, TimestampType)
+    numeric = F.unix_micros(F.col(order_col)) if is_ts else F.col(order_col).cast("double")
+    per_key = per_key.withColumn("_num", numeric)
+    n = per_key.count()
+    buckets = max(1, -(-n // rows_per_bucket))
+    bounds = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = sorted(set(per_key.approxQuantile("_num", probs, 0.001)))
+    # Bucket = number of bounds strictly below the key: equal keys share one.
+    bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    bucket = F.size(F.filter(bound_array, lambda b: b < F.col("_num").cast("double")))
+    keyed = per_key.withColumn("_bucket", bucket).drop("_num")
+    bucket_max = keyed.groupBy("_bucket").agg(F.max("_key_max").alias("_bmax"))
+    w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = bucket_max.withColumn("_earlier", F.max("_bmax").over(w_b)).select("_bucket", "_earlier")
+    w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        keyed.withColumn("_in_bucket", F.max("_key_max").over(w))
+        .join(earlier, "_bucket")
+        .select(order_col, F.greatest("_in_bucket", "_earlier").alias(out))
+    )
+    return df.join(prior, order_col)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from restweave.functions import coerce
 from restweave.functions import json as J
+from restweave.functions.memo import built
 
 DOC = "_doc"
 ROOT = "_root"
@@ -38,6 +39,11 @@ def good_responses(attempts: DataFrame, body: str = "body") -> DataFrame:
 
 
 def _records_for(paths: str | None | Mapping[int, str | None], spec_col: str) -> Column:
+    key = ("records", spec_col, paths if paths is None or isinstance(paths, str) else tuple(sorted(paths.items())))
+    return built(key, lambda: _build_records_for(paths, spec_col))
+
+
+def _build_records_for(paths, spec_col: str) -> Column:
     root = F.col(ROOT)
     if paths is None or isinstance(paths, str):
         return J.records(root, paths)
@@ -65,7 +71,7 @@ def explode_records(
     """
     if DOC not in docs.columns:
         docs = computed_once(docs, DOC, J.parse_document(body))
-    with_root = docs.withColumn(ROOT, J.root_node(body, DOC))
+    with_root = docs.withColumn(ROOT, built(("root", body, DOC), lambda: J.root_node(body, DOC)))
     found = with_root.withColumn("_records", _records_for(paths, spec_col))
     rest = [c for c in found.columns if c not in (ROOT, "_records")]
     # posexplode_outer: a plain posexplode makes the optimizer add a
@@ -85,7 +91,7 @@ def count_records(
     """Adds ``records``: the number of records each document holds."""
     if DOC not in docs.columns:
         docs = computed_once(docs, DOC, J.parse_document(body))
-    with_root = docs.withColumn(ROOT, J.root_node(body, DOC))
+    with_root = docs.withColumn(ROOT, built(("root", body, DOC), lambda: J.root_node(body, DOC)))
     return computed_once(with_root, "records", F.size(_records_for(paths, spec_col)).cast("int")).drop(ROOT)
 
 
@@ -98,25 +104,27 @@ def flatten_records(df: DataFrame, record: str = "record", out: str = "leaves",
     twice keeps its first place and takes the later value.  Each nesting
     level is its own projection; objects deeper than ``max_depth`` fail the
     job instead of being cut."""
-    df = df.withColumn(out, J.flatten_start(F.col(record)))
+    df = df.withColumn(out, built(("flat_start", record), lambda: J.flatten_start(F.col(record))))
+    step = built(("flat_round", out), lambda: J.flatten_round(F.col(out)))
     for _ in range(max_depth - 1):
-        df = df.withColumn(out, J.flatten_round(F.col(out)))
-    return computed_once(df, out, J.flatten_finish(F.col(out), max_depth))
+        df = df.withColumn(out, step)
+    return computed_once(df, out, built(("flat_finish", out, max_depth), lambda: J.flatten_finish(F.col(out), max_depth)))
 
 
 def with_normalized_keys(df: DataFrame, leaves: str = "leaves") -> DataFrame:
     """Adds ``norm`` to every leaf: its key's normalised name."""
-    return df.withColumn(
-        leaves,
-        F.transform(
-            F.col(leaves),
-            lambda leaf: F.struct(
-                leaf["key"].alias("key"),
-                leaf["text"].alias("text"),
-                leaf["kind"].alias("kind"),
-                leaf["v"].alias("v"),
-                J.normalized_name(leaf["key"]).alias("norm"),
-            ),
+    return df.withColumn(leaves, built(("normalized", leaves), lambda: _normalized(leaves)))
+
+
+def _normalized(leaves: str) -> Column:
+    return F.transform(
+        F.col(leaves),
+        lambda leaf: F.struct(
+            leaf["key"].alias("key"),
+            leaf["text"].alias("text"),
+            leaf["kind"].alias("kind"),
+            leaf["v"].alias("v"),
+            J.normalized_name(leaf["key"]).alias("norm"),
         ),
     )
 
@@ -124,8 +132,11 @@ def with_normalized_keys(df: DataFrame, leaves: str = "leaves") -> DataFrame:
 def leaf_by_name(leaves: Column, field: str) -> Column:
     """The first leaf (in record order) whose normalised key equals the
     field's normalised name, or NULL.  Needs :func:`with_normalized_keys`."""
-    target = F.lit(J.normalize_name_py(field))
-    return F.try_element_at(F.filter(leaves, lambda leaf: leaf["norm"] == target), F.lit(1))
+    target = J.normalize_name_py(field)
+    return built(
+        ("by_name", str(leaves), target),
+        lambda: F.try_element_at(F.filter(leaves, lambda leaf: leaf["norm"] == F.lit(target)), F.lit(1)),
+    )
 
 
 def leaf_by_position(leaves: Column, index: int) -> Column:
@@ -143,10 +154,15 @@ def typed_fields(
     name, rather than producing a row that breaks the declared schema."""
     cols = []
     for name, type_name, nullable, leaf in bound:
-        value = coerce.convert(leaf, type_name)
-        if check_nullable and not nullable:
-            value = F.when(
-                value.isNull(), F.raise_error(F.lit(f"NULL in non-nullable field {name}"))
-            ).otherwise(value)
-        cols.append(value.alias(name))
+        strict = check_nullable and not nullable
+
+        def build(name=name, type_name=type_name, leaf=leaf, strict=strict):
+            value = coerce.convert(leaf, type_name)
+            if strict:
+                value = F.when(
+                    value.isNull(), F.raise_error(F.lit(f"NULL in non-nullable field {name}"))
+                ).otherwise(value)
+            return value.alias(name)
+
+        cols.append(built(("typed", name, coerce.declared_type_py(type_name), strict, str(leaf)), build))
     return cols

@@ -86,3 +86,17 @@ def test_schema_docs_mapping(spark):
     df = spark.createDataFrame([(9, doc)], "schema_id long, schema_json string")
     got = [tuple(r) for r in specs.parse_schema_docs(df).collect()]
     assert got == [(9, 1, "a", "Long", "long", True), (9, 2, "b", "decimal", "string", False)]
+
+
+def test_max_before_matches_plain_scan_for_any_bucketing(spark):
+    from restweave.operators.ranking import max_before
+
+    rows = [(i % 37, (i * 7919) % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    want = {}
+    for k in sorted({k for k, _ in rows}):
+        earlier = [v for kk, v in rows if kk < k]
+        want[k] = max(earlier) if earlier else None
+    for per_bucket in (1_000_000, 5):
+        got = {r.k: r.m for r in max_before(df, "k", "v", "m", rows_per_bucket=per_bucket).collect()}
+        assert got == want
