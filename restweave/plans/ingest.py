@@ -84,7 +84,8 @@ def ingest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices (spec 7): typed rows at ``items``.  When every request is
-    rejected the table is empty and :func:`failed_requests_of` lists them."""
+    rejected the table is empty and
+    :func:`restweave.plans.requests.failed_requests_of` lists them."""
     return _ingest(spark, folder, 7, ["run_id", "request_key", "position"])
 
 

@@ -120,6 +120,15 @@ def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def failed_requests_of(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
+    """Failed requests of one spec, with secret parameter values in the
+    request URL replaced by ``***`` so the table can be shared."""
+    from restweave.plans.audit import redact_url
+
+    failed = failed_requests(spark, folder).where(F.col("spec_id") == spec_id)
+    return failed.withColumn("request_url", redact_url(F.col("request_url")))
+
+
 def write_failures(df: DataFrame, path: str) -> None:
     """Write a failures table beside a data table (replacing it)."""
     df.write.mode("overwrite").parquet(path)
