@@ -133,11 +133,22 @@ def iso_instant(text: Column) -> Column:
     return F.when(ok & date.isNotNull(), F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
 
 
+# The common extended form, which Spark's own cast reads exactly (a missing
+# offset means the session zone, UTC).
+_ISO_EXTENDED = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+
+
 def to_timestamp(leaf: Column) -> Column:
     """Timestamp from ISO 8601 text; numbers (epoch seconds too), booleans,
-    arrays and other text are NULL."""
+    arrays and other text are NULL.  The common extended form is cast
+    directly; other ISO forms (week dates, basic form) are parsed field by
+    field."""
     kind, text = leaf["kind"], leaf["text"]
-    return F.when(kind == "string", iso_instant(text)).otherwise(F.lit(None).cast("timestamp"))
+    return (
+        F.when(kind != "string", F.lit(None).cast("timestamp"))
+        .when(text.rlike(_ISO_EXTENDED), text.try_cast("timestamp"))
+        .otherwise(iso_instant(text))
+    )
 
 
 def to_text(leaf: Column) -> Column:

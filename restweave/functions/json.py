@@ -21,157 +21,115 @@ record rules depend on document order.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NODE_DDL = "struct<key:string,text:string,kind:string,v:variant>"
+EMPTY = f"CAST(array() AS array<{NODE_DDL}>)"
 
+# The builders below compose SQL text: a whole shaping stage is then one
+# expression parsed by the JVM, instead of one Python-to-JVM call per
+# expression node.  Inputs are SQL expressions (column names, struct fields,
+# lambda variables).
 
+_counter = itertools.count()
 
-def _empty() -> Column:
-    return F.array().cast(f"array<{NODE_DDL}>")
 
+def _fresh() -> str:
+    """A lambda variable name not used elsewhere in the expression."""
+    return f"x{next(_counter)}"
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-    Expressions referenced several times inside higher-order functions are
-    otherwise evaluated once per reference."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+def let_sql(value: str, body) -> str:
+    """Evaluate ``value`` once and give it to ``body`` as a lambda variable;
+    an expression referenced several times inside a higher-order function
+    would otherwise be evaluated once per reference."""
+    x = _fresh()
+    return f"element_at(transform(array({value}), {x} -> {body(x)}), 1)"
 
 
-def variant_kind(v: Column) -> Column:
-    """JSON kind of a VARIANT value; NULL for SQL NULL.  Walks the whole
-    value; :func:`value_kind` is the cheap form used on nodes."""
-    s = F.schema_of_variant(v)
+def value_kind_sql(text: str, v: str) -> str:
+    """JSON kind of a value given as node text and VARIANT.  Containers are
+    recognised by their first character plus a shallow cast of the VARIANT
+    (a string that merely looks like JSON fails the cast), scalars by their
+    JSON spelling; nothing walks the subtree."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
+        f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN is_variant_null({v}) THEN 'null' "
+        f"WHEN substring({text}, 1, 1) = '{{' AND try_variant_get({v}, '$', 'map<string,variant>') IS NOT NULL "
+        f"THEN 'object' "
+        f"WHEN substring({text}, 1, 1) = '[' AND try_variant_get({v}, '$', 'array<variant>') IS NOT NULL "
+        f"THEN 'array' "
+        f"WHEN startswith(to_json({v}), '\"') THEN 'string' "
+        f"WHEN to_json({v}) IN ('true', 'false') THEN 'boolean' "
+        f"ELSE 'number' END"
     )
 
 
-def value_kind(text: Column, v: Column) -> Column:
-    """JSON kind of a value given as its node text and VARIANT.
-
-    Containers are recognised by the first character of the text and a
-    shallow cast of the VARIANT (a string that merely looks like JSON fails
-    the cast); scalars by their JSON spelling.  Nothing walks the subtree."""
-    first = F.substring(text, 1, 1)
-    spelled = F.to_json(v)
+def node_sql(key: str, text: str, v: str) -> str:
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when((first == "{") & F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit("object"))
-        .when((first == "[") & F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
-        .when(spelled.startswith('"'), F.lit("string"))
-        .when(spelled.isin("true", "false"), F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
-
-
-def _node(key: Column, text: Column, v: Column) -> Column:
-    return F.struct(
-        key.cast("string").alias("key"),
-        text.alias("text"),
-        value_kind(text, v).alias("kind"),
-        v.alias("v"),
+        f"named_struct('key', CAST({key} AS STRING), 'text', {text}, "
+        f"'kind', {value_kind_sql(text, v)}, 'v', {v})"
     )
 
 
-def parse_document(text) -> Column:
-    """Parse one JSON document; NULL when the text is not exactly one document.
-
-    Leading and trailing white space is allowed, and an object key that occurs
-    twice keeps its last value (requires :func:`restweave.session.prepare`).
-    """
-    return F.try_parse_json(_col(text))
-
-
-def document_kind(text) -> Column:
-    """``null``/``empty``/``invalid`` for unusable text, else the root JSON kind
-    (``object``, ``array``, ``string``, ``number``, ``boolean``, ``json_null``)."""
-    t = _col(text)
-    k = variant_kind(parse_document(t))
-    return (
-        F.when(t.isNull(), F.lit("null"))
-        .when(t == "", F.lit("empty"))
-        .when(k.isNull(), F.lit("invalid"))
-        .when(k == "null", F.lit("json_null"))
-        .otherwise(k)
-    )
-
-
-def root_node(text, parsed=None) -> Column:
-    """Node for a whole document; NULL when it does not parse.
-
-    ``parsed`` may name a column already holding :func:`parse_document` of
-    the text, so large bodies are parsed once."""
-    t = _col(text)
-    v = parse_document(t) if parsed is None else _col(parsed)
-    trimmed = F.trim(t)
+def root_node_sql(text: str, parsed: str | None = None) -> str:
+    """Node for a whole document; NULL when it does not parse.  ``parsed``
+    names a column already holding the parsed VARIANT."""
+    v = parsed or f"try_parse_json({text})"
+    trimmed = f"trim({text})"
 
     def build(n):
         node_text = (
-            F.when(n["kind"].isin("object", "array", "number", "boolean"), trimmed)
-            .when(n["kind"] == "string", F.variant_get(n["v"], "$", "string"))
-            .otherwise(F.lit(None).cast("string"))
+            f"CASE WHEN {n}.kind IN ('object', 'array', 'number', 'boolean') THEN {trimmed} "
+            f"WHEN {n}.kind = 'string' THEN variant_get({n}.v, '$', 'string') ELSE CAST(NULL AS STRING) END"
         )
-        return F.struct(n["key"], node_text.alias("text"), n["kind"], n["v"])
+        return f"named_struct('key', {n}.key, 'text', {node_text}, 'kind', {n}.kind, 'v', {n}.v)"
 
-    return F.when(v.isNull(), F.lit(None).cast(NODE_DDL)).otherwise(let(_node(F.lit(None), trimmed, v), build))
+    return f"CASE WHEN {v} IS NULL THEN CAST(NULL AS {NODE_DDL}) ELSE {let_sql(node_sql('NULL', trimmed, v), build)} END"
 
 
-def object_entries(text: Column, prefix: Column | None = None) -> Column:
-    """Children of an object node's text, in document order, repeated keys
-    included, as nodes keyed ``prefix.key`` (or ``key`` without prefix)."""
-    pairs = F.arrays_zip(
-        F.map_entries(F.from_json(text, "map<string,string>")).alias("e"),
-        F.map_values(F.from_json(text, "map<string,variant>")).alias("v"),
+def object_entries_sql(text: str, prefix: str | None = None) -> str:
+    """Members of an object's text in document order, repeated keys
+    included, as nodes keyed ``prefix.key`` (or ``key``)."""
+    e, w = _fresh(), _fresh()
+    key = f"concat({prefix}, '.', {e}.key)" if prefix else f"{e}.key"
+    return (
+        f"coalesce(zip_with(map_entries(from_json({text}, 'map<string,string>')), "
+        f"map_values(from_json({text}, 'map<string,variant>')), ({e}, {w}) -> {node_sql(key, e + '.value', w)}), "
+        f"{EMPTY})"
     )
 
-    def to_node(p):
-        key = p["e"]["key"]
-        if prefix is not None:
-            key = F.concat(prefix, F.lit("."), key)
-        return _node(key, p["e"]["value"], p["v"])
-
-    return F.coalesce(F.transform(pairs, to_node), _empty())
-
 
-def array_elements(text: Column) -> Column:
-    """Elements of an array node's text, in order, as unkeyed nodes."""
-    pairs = F.arrays_zip(
-        F.from_json(text, "array<string>").alias("t"),
-        F.from_json(text, "array<variant>").alias("v"),
+def array_elements_sql(text: str) -> str:
+    """Elements of an array's text, in order, as unkeyed nodes."""
+    t, w = _fresh(), _fresh()
+    return (
+        f"coalesce(zip_with(from_json({text}, 'array<string>'), from_json({text}, 'array<variant>'), "
+        f"({t}, {w}) -> {node_sql('NULL', t, w)}), {EMPTY})"
     )
-    return F.coalesce(F.transform(pairs, lambda p: _node(F.lit(None), p["t"], p["v"])), _empty())
 
 
-def dedupe_keys(nodes: Column) -> Column:
+def dedupe_keys_sql(nodes: str) -> str:
     """Collapse repeated keys: the first place is kept, with the last value."""
 
     def with_nodes(ns):
-        def with_keys(keys):
-            def last_of(n):
-                return F.element_at(F.filter(ns, lambda m: m["key"] == n["key"]), -1)
-
-            firsts = F.filter(ns, lambda n, i: F.array_position(keys, n["key"]) == i + 1)
-            return F.when(F.size(F.array_distinct(keys)) == F.size(keys), ns).otherwise(
-                F.transform(firsts, last_of)
-            )
+        def with_keys(ks):
+            n, i, n2, m = _fresh(), _fresh(), _fresh(), _fresh()
+            firsts = f"filter({ns}, ({n}, {i}) -> array_position({ks}, {n}.key) = {i} + 1)"
+            last_of = f"transform({firsts}, {n2} -> element_at(filter({ns}, {m} -> {m}.key = {n2}.key), -1))"
+            return f"CASE WHEN size(array_distinct({ks})) = size({ks}) THEN {ns} ELSE {last_of} END"
 
-        return let(F.transform(ns, lambda n: n["key"]), with_keys)
+        k = _fresh()
+        return let_sql(f"transform({ns}, {k} -> {k}.key)", with_keys)
 
-    return let(nodes, with_nodes)
+    return let_sql(nodes, with_nodes)
 
 
 def _variant_path(token: str) -> str:
@@ -179,40 +137,43 @@ def _variant_path(token: str) -> str:
     return f'$["{escaped}"]'
 
 
-def _member(node: Column, token: str) -> Column:
+def member_sql(node: str, token: str) -> str:
     """``[node[token]]`` for an object node holding ``token``, else ``[]``.
+    The value is found through the node's VARIANT (a repeated key yields its
+    last value); only its text comes from the ordered parse."""
+    lit = sql_literal(token)
+
+    def with_value(v):
+        e = _fresh()
+        text = (
+            f"try_element_at(filter(map_entries(from_json({node}.text, 'map<string,string>')), "
+            f"{e} -> {e}.key = {lit}), -1).value"
+        )
+        return f"CASE WHEN {v} IS NOT NULL THEN array({node_sql(lit, text, v)}) ELSE {EMPTY} END"
 
-    The value is found through the node's VARIANT (a repeated key yields
-    its last value); only its text is taken from the ordered parse."""
-    v = F.try_variant_get(node["v"], _variant_path(token), "variant")
-    entries = F.filter(F.map_entries(F.from_json(node["text"], "map<string,string>")), lambda e: e["key"] == F.lit(token))
-    text = F.try_element_at(entries, F.lit(-1))["value"]
-    return F.when((node["kind"] == "object") & v.isNotNull(), F.array(_node(F.lit(token), text, v))).otherwise(
-        _empty()
-    )
+    value = f"try_variant_get({node}.v, {sql_literal(_variant_path(token))}, 'variant')"
+    return f"CASE WHEN {node}.kind = 'object' THEN {let_sql(value, with_value)} ELSE {EMPTY} END"
 
 
-def _step(nodes: Column, token: str) -> Column:
+def _step_sql(nodes: str, token: str) -> str:
     """One path token: objects give the member; arrays are looked through at
     most two levels deep, taking the member from objects found there."""
 
     def inner(el):
-        deeper = F.flatten(F.transform(array_elements(el["text"]), lambda sub: _member(sub, token)))
+        sub = _fresh()
+        deeper = f"flatten(transform({array_elements_sql(el + '.text')}, {sub} -> {member_sql(sub, token)}))"
         return (
-            F.when(el["kind"] == "object", _member(el, token))
-            .when(el["kind"] == "array", deeper)
-            .otherwise(_empty())
+            f"CASE WHEN {el}.kind = 'object' THEN {member_sql(el, token)} "
+            f"WHEN {el}.kind = 'array' THEN {deeper} ELSE {EMPTY} END"
         )
 
-    def visit(n):
-        through = F.flatten(F.transform(array_elements(n["text"]), inner))
-        return (
-            F.when(n["kind"] == "object", _member(n, token))
-            .when(n["kind"] == "array", through)
-            .otherwise(_empty())
-        )
-
-    return F.flatten(F.transform(nodes, visit))
+    n, el = _fresh(), _fresh()
+    through = f"flatten(transform({array_elements_sql(n + '.text')}, {el} -> {inner(el)}))"
+    visit = (
+        f"CASE WHEN {n}.kind = 'object' THEN {member_sql(n, token)} "
+        f"WHEN {n}.kind = 'array' THEN {through} ELSE {EMPTY} END"
+    )
+    return f"flatten(transform({nodes}, {n} -> {visit}))"
 
 
 def path_tokens(path: str | None) -> list[str]:
@@ -220,79 +181,149 @@ def path_tokens(path: str | None) -> list[str]:
     return [t for t in (path or "").split(".") if t]
 
 
-def records(root: Column, path: str | None) -> Column:
+def records_sql(root: str, path: str | None) -> str:
     """Records of a document node at a dot path, in discovery order.
 
     With a path: follow each token through objects (case-sensitive keys) and
     arrays (at most two levels), then expand a final array by exactly one
     level; a final JSON null is a record and a missing key gives nothing.
     Without a path: a root array gives its elements, anything else is one
-    record.
-    """
+    record."""
     tokens = path_tokens(path)
-    nodes = F.when(root.isNull(), _empty()).otherwise(F.array(root))
-    for token in tokens:
-        nodes = _step(nodes, token)
     if not tokens:
-        return F.when(root.isNull(), _empty()).when(
-            root["kind"] == "array", array_elements(root["text"])
-        ).otherwise(F.array(root))
-    return F.flatten(
-        F.transform(
-            nodes,
-            lambda n: F.when(n["kind"] == "array", array_elements(n["text"])).otherwise(F.array(n)),
+        return (
+            f"CASE WHEN {root} IS NULL THEN {EMPTY} "
+            f"WHEN {root}.kind = 'array' THEN {array_elements_sql(root + '.text')} ELSE array({root}) END"
         )
-    )
+    nodes = f"CASE WHEN {root} IS NULL THEN {EMPTY} ELSE array({root}) END"
+    for token in tokens:
+        nodes = _step_sql(nodes, token)
+    n = _fresh()
+    expand = f"CASE WHEN {n}.kind = 'array' THEN {array_elements_sql(n + '.text')} ELSE array({n}) END"
+    return f"flatten(transform({nodes}, {n} -> {expand}))"
 
 
-def node_json(node: Column) -> Column:
+def node_json_sql(node: str) -> str:
     """JSON text of a node: objects and arrays keep their document order."""
-    return F.when(node["kind"].isin("object", "array"), node["text"]).otherwise(F.to_json(node["v"]))
+    return f"CASE WHEN {node}.kind IN ('object', 'array') THEN {node}.text ELSE to_json({node}.v) END"
 
 
-def flatten_start(node: Column) -> Column:
-    """First flattening round: an object's members, or ``value`` for a
+def flatten_start_sql(node: str) -> str:
+    """First flattening level: an object's members, or ``value`` for a
     record that is not an object."""
-    wrapped = F.array(
-        F.struct(
-            F.lit("value").alias("key"),
-            node["text"].alias("text"),
-            node["kind"].alias("kind"),
-            node["v"].alias("v"),
-        )
+    wrapped = f"array(named_struct('key', 'value', 'text', {node}.text, 'kind', {node}.kind, 'v', {node}.v))"
+    return (
+        f"CASE WHEN {node} IS NULL THEN {EMPTY} "
+        f"WHEN {node}.kind = 'object' THEN {dedupe_keys_sql(object_entries_sql(node + '.text'))} "
+        f"ELSE {wrapped} END"
     )
-    return F.when(node.isNull(), _empty()).when(
-        node["kind"] == "object", dedupe_keys(object_entries(node["text"]))
-    ).otherwise(wrapped)
 
 
-def flatten_round(leaves: Column) -> Column:
-    """One more level: replace each object leaf by its members, keyed
+def flatten_round_sql(leaves: str) -> str:
+    """One more level: each object leaf becomes its members keyed
     ``parent.child``; a no-op once no object is left."""
 
     def expand(ls):
-        expanded = F.flatten(
-            F.transform(
-                ls,
-                lambda e: F.when(
-                    e["kind"] == "object", dedupe_keys(object_entries(e["text"], e["key"]))
-                ).otherwise(F.array(e)),
-            )
-        )
-        return F.when(F.exists(ls, lambda e: e["kind"] == "object"), expanded).otherwise(ls)
+        e, o = _fresh(), _fresh()
+        members = dedupe_keys_sql(object_entries_sql(e + ".text", e + ".key"))
+        expanded = f"flatten(transform({ls}, {e} -> CASE WHEN {e}.kind = 'object' THEN {members} ELSE array({e}) END))"
+        return f"CASE WHEN exists({ls}, {o} -> {o}.kind = 'object') THEN {expanded} ELSE {ls} END"
 
-    return let(leaves, expand)
+    return let_sql(leaves, expand)
 
 
-def flatten_finish(leaves: Column, max_depth: int) -> Column:
+def flatten_finish_sql(leaves: str, max_depth: int) -> str:
     """Collapse keys produced twice; fail if objects remain below the depth."""
 
     def finish(ls):
-        deep = F.exists(ls, lambda e: e["kind"] == "object")
-        too_deep = F.raise_error(F.lit(f"record nested deeper than {max_depth} levels"))
-        return F.when(deep, too_deep.cast(f"array<{NODE_DDL}>")).otherwise(dedupe_keys(ls))
+        o = _fresh()
+        message = sql_literal(f"record nested deeper than {max_depth} levels")
+        return (
+            f"CASE WHEN exists({ls}, {o} -> {o}.kind = 'object') "
+            f"THEN CAST(raise_error({message}) AS array<{NODE_DDL}>) ELSE {dedupe_keys_sql(ls)} END"
+        )
+
+    return let_sql(leaves, finish)
+
+
+def records(root: str, path: str | None) -> Column:
+    """Column of :func:`records_sql`."""
+    return F.expr(records_sql(root, path))
+
+
+def root_node(text: str, parsed: str | None = None) -> Column:
+    """Column of :func:`root_node_sql`."""
+    return F.expr(root_node_sql(text, parsed))
+
+
+def object_entries(text: str, prefix: str | None = None) -> Column:
+    return F.expr(object_entries_sql(text, prefix))
+
+
+def array_elements(text: str) -> Column:
+    return F.expr(array_elements_sql(text))
+
+
+def node_json(node: str) -> Column:
+    return F.expr(node_json_sql(node))
+
+
+def flatten_start(node: str) -> Column:
+    return F.expr(flatten_start_sql(node))
 
-    return let(leaves, finish)
+
+def flatten_round(leaves: str) -> Column:
+    return F.expr(flatten_round_sql(leaves))
+
+
+def flatten_finish(leaves: str, max_depth: int) -> Column:
+    return F.expr(flatten_finish_sql(leaves, max_depth))
+
+
+def empty_nodes() -> Column:
+    return F.expr(EMPTY)
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def variant_kind(v: Column) -> Column:
+    """JSON kind of a VARIANT value; NULL for SQL NULL.  Walks the whole
+    value; :func:`value_kind` is the cheap form used on nodes."""
+    s = F.schema_of_variant(v)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(s.startswith("OBJECT"), F.lit("object"))
+        .when(s.startswith("ARRAY"), F.lit("array"))
+        .when(s == "STRING", F.lit("string"))
+        .when(s == "BOOLEAN", F.lit("boolean"))
+        .when(s == "VOID", F.lit("null"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def parse_document(text) -> Column:
+    """Parse one JSON document; NULL when the text is not exactly one document.
+
+    Leading and trailing white space is allowed, and an object key that occurs
+    twice keeps its last value (requires :func:`restweave.session.prepare`).
+    """
+    return F.try_parse_json(_col(text))
+
+
+def document_kind(text) -> Column:
+    """``null``/``empty``/``invalid`` for unusable text, else the root JSON kind
+    (``object``, ``array``, ``string``, ``number``, ``boolean``, ``json_null``)."""
+    t = _col(text)
+    k = variant_kind(parse_document(t))
+    return (
+        F.when(t.isNull(), F.lit("null"))
+        .when(t == "", F.lit("empty"))
+        .when(k.isNull(), F.lit("invalid"))
+        .when(k == "null", F.lit("json_null"))
+        .otherwise(k)
+    )
 
 
 def normalized_name(name) -> Column:

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from restweave.functions import json as J
 
 
-def _children(c):
-    kids = F.when(c["kind"] == "object", J.object_entries(c["text"])).otherwise(J.array_elements(c["text"]))
-    return F.filter(kids, lambda k: k["kind"].isin("object", "array"))
+def _children_sql(c: str) -> str:
+    kids = (
+        f"CASE WHEN {c}.kind = 'object' THEN {J.object_entries_sql(c + '.text')} "
+        f"ELSE {J.array_elements_sql(c + '.text')} END"
+    )
+    return f"filter({kids}, k -> k.kind IN ('object', 'array'))"
 
 
-def _has_repeat(c):
-    keys = F.map_keys(F.from_json(c["text"], "map<string,string>"))
-    return (c["kind"] == "object") & (F.size(F.array_distinct(keys)) < F.size(keys))
+def _has_repeat_sql(c: str) -> str:
+    def check(keys):
+        return f"size(array_distinct({keys})) < size({keys})"
+
+    return f"({c}.kind = 'object' AND {J.let_sql(f'map_keys(from_json({c}.text, ' + chr(39) + 'map<string,string>' + chr(39) + '))', check)})"
 
 
 def with_repeated_keys(df: DataFrame, body: str, out: str, max_depth: int = 16) -> DataFrame:
@@ -24,17 +29,23 @@ def with_repeated_keys(df: DataFrame, body: str, out: str, max_depth: int = 16)
 
     Walks containers level by level, one projection per level; documents
     nested deeper than ``max_depth`` fail the job instead of being cut."""
-    root = J.root_node(body)
     level = "_containers"
-    df = df.withColumn(level, F.when(root["kind"].isin("object", "array"), F.array(root)).otherwise(
-        F.array().cast(f"array<{J.NODE_DDL}>")))
-    df = df.withColumn(out, F.when(root.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False)))
+    df = df.withColumn("_dup_doc", J.parse_document(body))
+    df = df.withColumn("_dup_root", J.root_node(body, "_dup_doc"))
+    df = df.withColumn(
+        level,
+        F.expr(f"CASE WHEN _dup_root.kind IN ('object', 'array') THEN array(_dup_root) ELSE {J.EMPTY} END"),
+    )
+    df = df.withColumn(out, F.when(F.col("_dup_doc").isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False)))
+    found = F.expr(f"exists({level}, c -> {_has_repeat_sql('c')})")
+    step = F.expr(
+        J.let_sql(level, lambda cur: f"CASE WHEN size({cur}) = 0 THEN {cur} "
+                                     f"ELSE flatten(transform({cur}, c -> {_children_sql('c')})) END")
+    )
     for _ in range(max_depth):
-        df = df.withColumn(out, F.col(out) | F.exists(F.col(level), _has_repeat))
-        df = df.withColumn(
-            level,
-            J.let(F.col(level), lambda cur: F.when(F.size(cur) == 0, cur).otherwise(
-                F.flatten(F.transform(cur, _children)))),
-        )
+        df = df.withColumn(out, F.col(out) | found)
+        df = df.withColumn(level, step)
     too_deep = F.raise_error(F.lit(f"document nested deeper than {max_depth} levels"))
-    return df.withColumn(out, F.when(F.size(level) > 0, too_deep).otherwise(F.col(out))).drop(level)
+    return df.withColumn(out, F.when(F.size(level) > 0, too_deep).otherwise(F.col(out))).drop(
+        level, "_dup_doc", "_dup_root"
+    )

@@ -44,7 +44,7 @@ def _records_for(paths: str | None | Mapping[int, str | None], spec_col: str) ->
 
 
 def _build_records_for(paths, spec_col: str) -> Column:
-    root = F.col(ROOT)
+    root = ROOT
     if paths is None or isinstance(paths, str):
         return J.records(root, paths)
     expr = None
@@ -104,11 +104,11 @@ def flatten_records(df: DataFrame, record: str = "record", out: str = "leaves",
     twice keeps its first place and takes the later value.  Each nesting
     level is its own projection; objects deeper than ``max_depth`` fail the
     job instead of being cut."""
-    df = df.withColumn(out, built(("flat_start", record), lambda: J.flatten_start(F.col(record))))
-    step = built(("flat_round", out), lambda: J.flatten_round(F.col(out)))
+    df = df.withColumn(out, built(("flat_start", record), lambda: J.flatten_start(record)))
+    step = built(("flat_round", out), lambda: J.flatten_round(out))
     for _ in range(max_depth - 1):
         df = df.withColumn(out, step)
-    return computed_once(df, out, built(("flat_finish", out, max_depth), lambda: J.flatten_finish(F.col(out), max_depth)))
+    return computed_once(df, out, built(("flat_finish", out, max_depth), lambda: J.flatten_finish(out, max_depth)))
 
 
 def with_normalized_keys(df: DataFrame, leaves: str = "leaves") -> DataFrame:
@@ -166,3 +166,22 @@ def typed_fields(
 
         cols.append(built(("typed", name, coerce.declared_type_py(type_name), strict, str(leaf)), build))
     return cols
+
+
+def typed_select(
+    df: DataFrame,
+    keep: Sequence[str],
+    bound: Sequence[tuple[str, str, bool, Column]],
+    check_nullable: bool = True,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Select ``keep`` columns, then the typed fields of ``bound``.
+
+    Each field's leaf is looked up once, in one generator output, and the
+    conversions read that struct: a conversion refers to its input many
+    times, and would otherwise repeat the lookup for every reference."""
+    names = [f"_b{i}" for i in range(len(bound))]
+    packed = F.struct(*[leaf.alias(n) for n, (_, _, _, leaf) in zip(names, bound)]) if bound else F.struct(F.lit(0))
+    staged = computed_once(df, "_bound", packed)
+    fields = [(name, t, nullable, F.col("_bound")[n]) for n, (name, t, nullable, _) in zip(names, bound)]
+    return staged.select(*keep, *extra, *typed_fields(fields, check_nullable))

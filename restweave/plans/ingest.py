@@ -49,7 +49,7 @@ def typed_records(
     recs = spec_records(spark, folder, spec_id, source)
     leaves = F.col("leaves")
     bound = [(f.name, f.type, f.nullable, R.leaf_by_name(leaves, f.name)) for f in fields]
-    typed = recs.select(*RESPONSE_COLS, "position", *R.typed_fields(bound, check_nullable))
+    typed = R.typed_select(recs, [*RESPONSE_COLS, "position"], bound, check_nullable)
     return typed, fields
 
 
@@ -98,7 +98,7 @@ def ingest_service_status(spark: SparkSession, folder: str) -> DataFrame:
     recs = spec_records(spark, folder, 6)
     leaves = F.col("leaves")
     bound = [(n, "string", True, R.leaf_by_name(leaves, n)) for n in names]
-    return recs.select("run_id", "requested_at", *R.typed_fields(bound))
+    return R.typed_select(recs, ["run_id", "requested_at"], bound)
 
 
 def ingest_spec(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
@@ -113,7 +113,7 @@ def ingest_spec(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
     names = probe_field_names(spark, folder, spec_id)
     recs = spec_records(spark, folder, spec_id)
     bound = [(n, "string", True, R.leaf_by_name(F.col("leaves"), n)) for n in names]
-    return recs.select(*keys, *R.typed_fields(bound))
+    return R.typed_select(recs, keys, bound)
 
 
 def ingest_from_spec(spark: SparkSession, folder: str, spec_id: int = 2) -> DataFrame:

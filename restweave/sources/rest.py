@@ -292,7 +292,7 @@ def read_rest(spark: SparkSession, schema: T.StructType | None = None, bind: str
         bound = [(n, t, nl, R.leaf_by_position(leaves, i)) for i, (n, t, nl) in enumerate(fields)]
     else:
         bound = [(n, t, nl, R.leaf_by_name(leaves, n)) for n, t, nl in fields]
-    return recs.select(*R.typed_fields([(n, coerce.declared_type_py(t), nl, leaf) for n, t, nl, leaf in bound]))
+    return R.typed_select(recs, [], [(n, coerce.declared_type_py(t), nl, leaf) for n, t, nl, leaf in bound])
 
 
 def read_from_config(spark: SparkSession, spec_json: str, schema: T.StructType | None = None, **overrides) -> DataFrame:
