@@ -15,19 +15,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Above this many partitions the offsets table is joined without a
+# broadcast hint (it has one row per partition of the sorted data).
+BROADCAST_PARTITIONS = 100_000
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "_row") -> DataFrame:
-    """Adds ``out``: 1-based position of each row in the global ``order``.
-
-    One range-partitioned sort plus one pass to count rows per partition;
-    the per-partition counts (one number per partition) are the only data
-    brought to the driver."""
-    ordered = df.orderBy(*order)
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    return ordered.sparkSession.createDataFrame(
-        indexed, StructType([*schema.fields, StructField(out, LongType(), False)])
+    """Adds ``out``: 1-based position of each row in the global ``order``
+    (which must be total for the numbering to be repeatable).
+
+    One range-partitioned sort tags every row with its partition and its
+    place inside the partition; the tagged rows are checkpointed to the
+    shared checkpoint folder, so the per-partition counts and the numbering
+    read the same partitioning and a lost executor does not re-sort.  The
+    offsets table has one row per partition."""
+    from restweave.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    names = df.columns
+    tagged = (
+        df.orderBy(*order)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
+    )
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if tagged.rdd.getNumPartitions() <= BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
+    # monotonically_increasing_id is the partition id in the upper 31 bits
+    # and the row's place in the partition in the lower 33.
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return tagged.join(offsets, "_pid").select(
+        *[F.col(f"`{n}`") for n in names], (F.col("_off") + local + 1).alias(out)
+    )
+
+
+def neighbour_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    cols: Sequence[str],
+    offset: int,
+    prefix: str,
+) -> DataFrame:
+    """Adds ``prefix + c`` for each ``c`` in ``cols``: the value of the row
+    ``offset`` places away in its group's ``order`` (-1 the previous row,
+    1 the next), and ``prefix + "present"``, whether that row exists.
+
+    The same result as ``lag``/``lead`` over a window partitioned by
+    ``group``, without putting a group in one task: rows are numbered in
+    the global order (group, then ``order``) and each row is joined to the
+    row ``offset`` numbers away, an equi-join on unique numbers."""
+    numbered = global_row_number(df, [*[F.col(f"`{g}`") for g in group], *order], "_row")
+    other = numbered.select(
+        (F.col("_row") - F.lit(offset)).alias("_row"),
+        F.lit(True).alias("_hit"),
+        *[F.col(f"`{g}`").alias(f"_g{i}") for i, g in enumerate(group)],
+        *[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in cols],
+    )
+    same = F.coalesce(F.col("_hit"), F.lit(False))
+    for i, g in enumerate(group):
+        same = same & F.col(f"`{g}`").eqNullSafe(F.col(f"_g{i}"))
+    joined = numbered.join(other, "_row", "left")
+    present = same
+    return joined.select(
+        *[F.col(f"`{n}`") for n in df.columns],
+        *[F.when(present, F.col(f"`{prefix}{c}`")).alias(f"{prefix}{c}") for c in cols],
+        present.alias(f"{prefix}present"),
     )
 
 

@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory is created and recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
