@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -100,3 +101,21 @@ def test_max_before_matches_plain_scan_for_any_bucketing(spark):
     for per_bucket in (1_000_000, 5):
         got = {r.k: r.m for r in max_before(df, "k", "v", "m", rows_per_bucket=per_bucket).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_entry_assignment_same_for_any_bucket_width(spark, scale):
+    from pyspark.sql import Window
+
+    lines = audit.distinct_lines(spark, data_dir(scale))
+    w = Window.partitionBy("log_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("line").startswith(audit.ENTRY_START)
+    want = sorted(
+        tuple(r) for r in lines.select("log_file", "line_no", F.max(F.when(start, F.col("line_no"))).over(w)).collect()
+    )
+    for width in (audit.LINES_PER_BUCKET, 7, 1):
+        got = sorted(
+            tuple(r)
+            for r in audit.assign_entries(lines, width).select("log_file", "line_no", "entry_line").collect()
+        )
+        assert got == want
