@@ -102,3 +102,19 @@ def test_field_changes_match_window_version(spark, scale):
         if changed:
             want.append((r.id, r.requested_at, r.prev_at, changed))
     assert got == sorted(want)
+
+
+def test_incremental_ingest_appends_each_row_once(spark):
+    import os
+    import tempfile
+
+    folder = data_dir("sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="incr-"), "shipments")
+    want = sorted(tuple(r) for r in entities.incremental_batch_ingest(spark, folder).collect())
+    first = entities.run_incremental_ingest(spark, folder, out)
+    assert first > entities.DEFAULT_HIGH_WATER
+    # A second run finds nothing landed after the committed mark.
+    assert entities.run_incremental_ingest(spark, folder, out) == first
+    cols = ["run_id", "page", "position", "id", "status", "updated"]
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
+    assert got and got == want
