@@ -119,3 +119,23 @@ def test_entry_assignment_same_for_any_bucket_width(spark, scale):
             for r in audit.assign_entries(lines, width).select("log_file", "line_no", "entry_line").collect()
         )
         assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keys_without_data_against_plain_lookup(spark, scale):
+    import pandas as pd
+
+    import brute
+
+    folder = data_dir(scale)
+    listed = {}
+    for r in keys.key_list_clean(spark, folder).collect():
+        listed[(r.spec_id, r.key_value)] = listed.get((r.spec_id, r.key_value), 0) + 1
+    a = pd.read_parquet(os.path.join(folder, "api_responses.parquet")).drop_duplicates("response_id")
+    served = {}
+    for row in a[a.request_key.notna()].itertuples():
+        k = (row.spec_id, row.request_key)
+        served[k] = served.get(k, False) or brute.is_good(row.status, row.body)
+    want = sorted((s, k, n, (s, k) in served) for (s, k), n in listed.items() if not served.get((s, k), False))
+    got = sorted(tuple(r) for r in keys.keys_without_data(spark, folder).collect())
+    assert got == want
