@@ -68,7 +68,7 @@ def benchmark_leaks(
         sketches = F.broadcast(sketches)
 
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    tokens = source.select("doc_id", words(F.col("text")).alias("w")).filter(F.size("w") >= size)
+    tokens = source.select("doc_id", words(F.col("text")).alias("w"))
     candidates = (
         tokens.select("doc_id", (F.size("w") - (size - 1)).alias("n"), F.explode(_shingles(F.col("w"), size, lambda s: F.xxhash64(s))).alias("hash"))
         .join(sketches, "hash")

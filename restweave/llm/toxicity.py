@@ -20,16 +20,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restweave.llm.tables import small_batches
+from restweave.llm.tables import small_batches, written
 
 #: Labelled documents that teach the lexicon, at most.
-SAMPLE = 10_000
+SAMPLE = 6_000
 #: Lengths of word beginnings that can enter the lexicon.
 BEGINNINGS = (4, 5, 6)
 #: A pattern needs evidence that chance would give to one in e^EVIDENCE, more
 #: patterns than the sample has; and its odds must rise e^WEIGHT-fold.
-EVIDENCE, WEIGHT, MOST_WEIGHT = 12.0, 2.5, 6.0
+EVIDENCE, WEIGHT, MOST_WEIGHT = 12.0, 4.0, 6.0
 MOST_PATTERNS = 5_000
+#: MinHash values by which copies among the labelled documents are told.
+COPY_HASHES = 4
 WORD = r"[^\p{L}\p{N}]+"
 
 #: Words by their part in a clause, in English, German, French and Spanish.
@@ -55,6 +57,26 @@ class Lexicon:
     prior: float
 
 
+def _beginnings(words: str, size: int) -> Column:
+    """The first ``size`` letters of all longer words."""
+    return F.transform(F.filter(words, lambda w: F.length(w) > size), lambda w: F.substring(w, 1, size))
+
+
+def _weights(taught: DataFrame) -> DataFrame:
+    """``weight`` of each ``_id``: one over the number of near copies that its
+    text has, itself included.  Copies are told by shared MinHash values of
+    word pairs; they are one piece of evidence, however many they are."""
+
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform("pairs", lambda h: F.xxhash64(h, F.lit(seed))))
+
+    places = F.when(F.size("words") > 1, F.sequence(F.lit(1), F.size("words") - 1))
+    pairs = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, 2)))
+    hashed = taught.select("_id", pairs.alias("pairs")).select("_id", F.posexplode(F.array(*map(least, range(COPY_HASHES)))).alias("i", "hash"))
+    copies = hashed.groupBy("i", "hash").agg(F.countDistinct("_id").alias("n"))
+    return hashed.join(copies, ["i", "hash"]).groupBy("_id").agg((1 / F.max("n")).alias("weight"))
+
+
 def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Lexicon:
     """The lexicon that ``labels`` (``doc_id`` and 0 or 1 in ``label``) teach.
     Unlabelled documents and null texts teach nothing; without toxic documents
@@ -65,20 +87,22 @@ def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: st
         .orderBy(F.xxhash64("_id"), "_id", "toxic")
         .limit(sample)
     )
-    # Copies of a text are one piece of evidence.
-    taught = (
-        docs.select(F.col(f"`{doc_id}`").alias("_id"), F.lower(F.col(f"`{text}`")).alias("text"))
-        .join(F.broadcast(chosen), "_id")
-        .select("toxic", F.array_distinct(F.split("text", WORD)).alias("words"))
-    )
+    # Written, so that all documents are read only once for the sample.
+    texts = docs.select(F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "_id")
+    taught = written(texts, "labelled").select("_id", "toxic", F.split(F.lower("text"), WORD).alias("words"))
     patterns = F.array_distinct(
         F.concat(
             F.transform("words", lambda w: F.concat(w, F.lit("$"))),
-            *[F.transform(F.filter("words", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.substring(w, 1, n)) for n in BEGINNINGS],
+            *[_beginnings("words", n) for n in BEGINNINGS],
             F.array(F.lit("")),
         )
     )
-    counts = taught.select("toxic", F.explode(patterns).alias("pattern")).groupBy("pattern").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    counts = (
+        taught.join(F.broadcast(_weights(taught)), "_id", "left")
+        .select("toxic", F.coalesce("weight", F.lit(1.0)).alias("weight"), F.explode(patterns).alias("pattern"))
+        .groupBy("pattern")
+        .agg(F.sum(F.col("toxic") * F.col("weight")).alias("t"), F.sum((1 - F.col("toxic")) * F.col("weight")).alias("c"))
+    )
     everything = counts.filter("pattern = ''").first()
     if everything is None or not everything.t:
         return Lexicon({}, {}, -math.log(9))
