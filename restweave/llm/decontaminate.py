@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from restweave.llm.tables import written
+
 WORDS = 5
 CONTAINED = 0.8
-#: Sketch hashes up to which the sketches are broadcast (about 32 bytes each).
-BROADCAST_HASHES = 1_000_000
+#: Sketch hashes and candidates up to which they are broadcast (about 32 bytes
+#: each); beyond, they are joined by shuffles.
+BROADCAST_ROWS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -59,32 +62,23 @@ def benchmark_leaks(
     most = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("shingles") + 1))) - 1
     lacking = F.floor(most * (1 - contained) + 1e-9)
     hashes = F.array_sort(F.transform("shingles", lambda s: F.xxhash64(F.split(s, " "))))
-    sketches = tested.select(
-        "item_id",
-        F.ceil(F.size("shingles") * contained - 1e-9).alias("least"),
-        F.explode(F.slice(hashes, 1, (lacking + 1).cast("int"))).alias("hash"),
-    )
-    if sketches.count() <= BROADCAST_HASHES:
+    sketches = tested.select("item_id", F.explode(F.slice(hashes, 1, (lacking + 1).cast("int"))).alias("hash"))
+    if sketches.count() <= BROADCAST_ROWS:
         sketches = F.broadcast(sketches)
 
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     tokens = source.select("doc_id", words(F.col("text")).alias("w"))
-    candidates = (
-        tokens.select("doc_id", (F.size("w") - (size - 1)).alias("n"), F.explode(_shingles(F.col("w"), size, lambda s: F.xxhash64(s))).alias("hash"))
-        .join(sketches, "hash")
-        .filter(F.col("n") >= F.col("least"))
-        .select("doc_id", "item_id")
-        .distinct()
-    )
-    found = candidates.withColumnRenamed("doc_id", "found_in")
+    candidates = tokens.select("doc_id", F.explode(_shingles(F.col("w"), size, lambda s: F.xxhash64(s))).alias("hash")).join(sketches, "hash")
+    found = written(candidates.select(F.col("doc_id").alias("found_in"), F.col("item_id").alias("found")).distinct(), "candidates")
+    if found.count() <= BROADCAST_ROWS:  # then no text is shuffled
+        found = F.broadcast(found)
     held = F.array_intersect("shingles", _shingles(F.col("w"), size, lambda s: F.array_join(s, " ")))
     return (
         source.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")))
-        .select("doc_id", "item_id", words(F.col("text")).alias("w"))
-        .withColumnRenamed("item_id", "found")
+        .select("doc_id", "found", words(F.col("text")).alias("w"))
         .join(tested, F.col("found").eqNullSafe(F.col("item_id")))
         .select("doc_id", "item_id", (F.size(held) / F.size("shingles")).alias("containment"))
-        .filter(F.col("containment") >= contained - 1e-9)
         .groupBy("doc_id", "item_id")
         .agg(F.max("containment").alias("containment"))
+        .filter(F.col("containment") >= contained - 1e-9)
     )

@@ -23,6 +23,9 @@ KEYS_PER_BLOCK = 4
 #: rule list gives more false positives, never another verdict.
 MOST_BLOCKS = 1 << 20
 
+#: Rules up to which the exact join broadcasts them.
+BROADCAST_RULES = 200_000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -84,7 +87,8 @@ def judge_urls(
     parts = pages.select(F.col(f"`{key}`").alias(key), url_host(F.col(f"`{url}`")).alias("host"), url_path(F.col(f"`{url}`")).alias("path"))
     if not shapes:
         return parts.select(key, "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    wanted = -(-sum(s["count"] for s in shapes) // KEYS_PER_BLOCK)
+    total = sum(s["count"] for s in shapes)
+    wanted = -(-total // KEYS_PER_BLOCK)
     blocks = min(MOST_BLOCKS, 1 << max(6, wanted.bit_length()))
     bloom = listed.groupBy(_block(F.col("rule"), blocks).alias("block")).agg(F.bit_or(_mask(F.col("rule"))).alias("filled"))
 
@@ -106,8 +110,9 @@ def judge_urls(
         .filter(F.col("filled").bitwiseAND(_mask(F.col("rule"))) == _mask(F.col("rule")))
         .select("host", "path", "rule")
     )
+    exact = listed.select("rule", "verdict")
     decided = (
-        possible.join(listed.select("rule", "verdict"), "rule")
+        possible.join(F.broadcast(exact) if total <= BROADCAST_RULES else exact, "rule")
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("rule").alias("chars"), "rule", "verdict")).alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
