@@ -63,14 +63,15 @@ def likeness(a: Column, b: Column, lines_a: Column, lines_b: Column) -> Column:
 
 
 def next_of(docs: DataFrame) -> DataFrame:
-    """``key`` of each document and ``receiver``, the document it follows in
-    descending order of ``doc_id``; the greatest follows the smallest.
-    ``wanted`` is half the receiver's length."""
+    """``key`` of each document and ``receiver``, the key of the document it
+    follows in descending order of ``doc_id``; the greatest follows the
+    smallest.  ``receiver_id`` and ``wanted`` are the id of the receiver and
+    half its length."""
     ids = docs.groupBy("doc_id", "key").agg(F.max(F.floor(F.length("text") / 2)).alias("wanted"))
     row = global_row_number(ids, [F.col("doc_id").desc_nulls_last(), F.col("key")], "row")
     last = row.agg(F.max("row")).first()[0] or 0
-    receiver = row.select(F.col("key").alias("receiver"), "wanted", (F.col("row") % F.lit(max(last, 1)) + 1).alias("row"))
-    return row.select("key", "row").join(receiver, "row").select("key", "receiver", "wanted")
+    receiver = row.select(F.col("key").alias("receiver"), F.col("doc_id").alias("receiver_id"), "wanted", (F.col("row") % F.lit(max(last, 1)) + 1).alias("row"))
+    return row.select("key", "row").join(receiver, "row").select("key", "receiver", "receiver_id", "wanted")
 
 
 def compared_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,15 +91,18 @@ def compared_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.coalesce(F.col(f"`{doc_id}`").cast("string"), F.lit("")).alias("key"),
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
     )
-    hashed = source.select("*", line_hashes(F.col("text")).alias("hashes"))
-    prints = hashed.select("doc_id", "key", "text", F.size("hashes").alias("lines"), lanes(F.col("hashes")).alias("vector"))
+    # Both joins shuffle the same two columns, so Spark writes the texts once;
+    # the wide vectors are made behind the shuffle.
+    texts = source.select("key", "text")
     heads = (
-        prints.join(next_of(source), "key")
+        texts.join(next_of(source), "key")
+        .select("receiver", "receiver_id", "wanted", "text", line_hashes(F.col("text")).alias("hashes"))
         .select(
             "receiver",
+            F.col("receiver_id").alias("doc_id"),
             F.col("text").substr(F.lit(1), F.col("wanted").cast("int")).alias("head"),
-            F.col("lines").alias("next_lines"),
-            F.col("vector").alias("next_vector"),
+            F.size("hashes").alias("next_lines"),
+            lanes(F.col("hashes")).alias("next_vector"),
             F.xxhash64("text").alias("_pick"),
         )
     )
@@ -107,8 +111,9 @@ def compared_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("head").substr(F.lit(1), half))
     return (
-        prints.join(heads, F.col("key") == F.col("receiver"))
-        .select("doc_id", "vector", "lines", "next_vector", "next_lines", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"))
+        texts.join(heads, F.col("key") == F.col("receiver"))
+        .select("doc_id", "next_vector", "next_lines", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), line_hashes(F.col("text")).alias("own"))
+        .select("*", F.size("own").alias("lines"), lanes(F.col("own")).alias("vector"))
         .select("*", F.sha2("edited", 256).alias("edited_sha256"), line_hashes(F.col("edited")).alias("hashes"))
         .select("*", F.size("hashes").alias("edited_lines"), lanes(F.col("hashes")).alias("edited_vector"))
         .select(
