@@ -90,7 +90,7 @@ def to_boolean(leaf: Column) -> Column:
 _ISO = (
     r"^(\d{4})(?:-(\d{2})-(\d{2})|(\d{2})(\d{2})|-?W(\d{2})-?([1-7]))"
     r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:\.\d{1,6})?)?)?)?)?$"
+    r"(Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:\.\d{1,6})?)?)?)?)?\z"
 )
 
 
@@ -110,10 +110,9 @@ def iso_instant(text: Column) -> Column:
     jan4 = F.try_to_date(F.concat(year, F.lit("-01-04")), "yyyy-MM-dd")
     # Monday of ISO week 1 is the Monday on or before 4 January.
     week1 = F.date_sub(jan4, (F.dayofweek(jan4) + 5) % 7)
-    week_date = F.when(
-        week.cast("int").between(1, 53),
-        F.date_add(week1, (week.cast("int") - 1) * 7 + weekday.cast("int") - 1),
-    )
+    in_week = F.date_add(week1, (week.cast("int") - 1) * 7 + weekday.cast("int") - 1)
+    # A week that the year does not have falls into the next year's first.
+    week_date = F.when(F.weekofyear(in_week) == week.cast("int"), in_week)
     date = F.when(week.isNull(), calendar).otherwise(week_date)
     hour = F.coalesce(_group(text, 8), F.lit("00"))
     minute = F.coalesce(_group(text, 9), F.lit("00"))
@@ -135,7 +134,7 @@ def iso_instant(text: Column) -> Column:
 
 # The common extended form, which Spark's own cast reads exactly (a missing
 # offset means the session zone, UTC).
-_ISO_EXTENDED = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+_ISO_EXTENDED = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def to_timestamp(leaf: Column) -> Column:

@@ -22,11 +22,14 @@ record rules depend on document order.
 from __future__ import annotations
 
 import itertools
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NODE_DDL = "struct<key:string,text:string,kind:string,v:variant>"
+# Follows a document while it is parsed.
+END_MARK = "end of the document"
 EMPTY = f"CAST(array() AS array<{NODE_DDL}>)"
 
 # The builders below compose SQL text: a whole shaping stage is then one
@@ -83,7 +86,7 @@ def root_node_sql(text: str, parsed: str | None = None) -> str:
     """Node for a whole document; NULL when it does not parse.  ``parsed``
     names a column already holding the parsed VARIANT."""
     v = parsed or f"try_parse_json({text})"
-    trimmed = f"trim({text})"
+    trimmed = f"trim(BOTH ' \\t\\r\\n' FROM {text})"
 
     def build(n):
         node_text = (
@@ -232,18 +235,20 @@ def flatten_round_sql(leaves: str) -> str:
     return let_sql(leaves, expand)
 
 
-def flatten_finish_sql(leaves: str, max_depth: int) -> str:
-    """Collapse keys produced twice; fail if objects remain below the depth."""
+def count_sql(text: str, mark: str) -> str:
+    """How often a character occurs in a text; 0 for NULL."""
+    return f"coalesce(length({text}) - length(replace({text}, '{mark}', '')), 0)"
 
-    def finish(ls):
-        o = _fresh()
-        message = sql_literal(f"record nested deeper than {max_depth} levels")
-        return (
-            f"CASE WHEN exists({ls}, {o} -> {o}.kind = 'object') "
-            f"THEN CAST(raise_error({message}) AS array<{NODE_DDL}>) ELSE {dedupe_keys_sql(ls)} END"
-        )
 
-    return let_sql(leaves, finish)
+def flatten_sql(node: str) -> str:
+    """A record as leaves with dotted keys, whatever its depth.
+
+    An object is never nested deeper than its text has opening braces, so
+    that many rounds always reach the bottom; rounds beyond it change
+    nothing.  A key produced twice keeps its first place."""
+    ls, i = _fresh(), _fresh()
+    rounds = f"sequence(0, {count_sql(node + '.text', '{')})"
+    return dedupe_keys_sql(f"aggregate({rounds}, {flatten_start_sql(node)}, ({ls}, {i}) -> {flatten_round_sql(ls)})")
 
 
 def records(root: str, path: str | None) -> Column:
@@ -268,16 +273,8 @@ def node_json(node: str) -> Column:
     return F.expr(node_json_sql(node))
 
 
-def flatten_start(node: str) -> Column:
-    return F.expr(flatten_start_sql(node))
-
-
-def flatten_round(leaves: str) -> Column:
-    return F.expr(flatten_round_sql(leaves))
-
-
-def flatten_finish(leaves: str, max_depth: int) -> Column:
-    return F.expr(flatten_finish_sql(leaves, max_depth))
+def flattened(node: str) -> Column:
+    return F.expr(flatten_sql(node))
 
 
 def empty_nodes() -> Column:
@@ -309,7 +306,14 @@ def parse_document(text) -> Column:
     Leading and trailing white space is allowed, and an object key that occurs
     twice keeps its last value (requires :func:`restweave.session.prepare`).
     """
-    return F.try_parse_json(_col(text))
+    # The parser stops behind the first value.  As the first of two array
+    # elements, a text with anything behind its value moves or loses the second.
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f', "{END_MARK}"]')))
+    whole = F.transform(
+        F.array(pair),
+        lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == END_MARK, F.try_variant_get(p, "$[0]", "variant")),
+    )
+    return F.element_at(whole, 1)
 
 
 def document_kind(text) -> Column:
@@ -334,4 +338,4 @@ def normalized_name(name) -> Column:
 
 def normalize_name_py(name: str) -> str:
     """Driver-side twin of :func:`normalized_name` for schema field names."""
-    return "".join(ch for ch in name.lower() if ch.isalnum())
+    return re.sub(r"[\W_]", "", name.lower())

@@ -23,29 +23,20 @@ def _has_repeat_sql(c: str) -> str:
     return f"({c}.kind = 'object' AND {J.let_sql(f'map_keys(from_json({c}.text, ' + chr(39) + 'map<string,string>' + chr(39) + '))', check)})"
 
 
-def with_repeated_keys(df: DataFrame, body: str, out: str, max_depth: int = 16) -> DataFrame:
+def with_repeated_keys(df: DataFrame, body: str, out: str) -> DataFrame:
     """Adds ``out``: true when any object in the document repeats a key
     (NULL when the body does not parse).
 
-    Walks containers level by level, one projection per level; documents
-    nested deeper than ``max_depth`` fail the job instead of being cut."""
-    level = "_containers"
+    Walks containers level by level until one repeats a key or none is left;
+    a document has no more levels than opening braces and brackets."""
     df = df.withColumn("_dup_doc", J.parse_document(body))
     df = df.withColumn("_dup_root", J.root_node(body, "_dup_doc"))
-    df = df.withColumn(
-        level,
-        F.expr(f"CASE WHEN _dup_root.kind IN ('object', 'array') THEN array(_dup_root) ELSE {J.EMPTY} END"),
-    )
-    df = df.withColumn(out, F.when(F.col("_dup_doc").isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False)))
-    found = F.expr(f"exists({level}, c -> {_has_repeat_sql('c')})")
-    step = F.expr(
-        J.let_sql(level, lambda cur: f"CASE WHEN size({cur}) = 0 THEN {cur} "
-                                     f"ELSE flatten(transform({cur}, c -> {_children_sql('c')})) END")
-    )
-    for _ in range(max_depth):
-        df = df.withColumn(out, F.col(out) | found)
-        df = df.withColumn(level, step)
-    too_deep = F.raise_error(F.lit(f"document nested deeper than {max_depth} levels"))
-    return df.withColumn(out, F.when(F.size(level) > 0, too_deep).otherwise(F.col(out))).drop(
-        level, "_dup_doc", "_dup_root"
+    start = f"CASE WHEN _dup_root.kind IN ('object', 'array') THEN array(_dup_root) ELSE {J.EMPTY} END"
+    deeper = f"flatten(transform(s.level, c -> {_children_sql('c')}))"
+    found = (
+        f"aggregate(sequence(0, {J.count_sql(body, '{')} + {J.count_sql(body, '[')}), "
+        f"named_struct('dup', false, 'level', {start}), "
+        f"(s, i) -> CASE WHEN s.dup OR size(s.level) = 0 THEN s "
+        f"ELSE named_struct('dup', exists(s.level, c -> {_has_repeat_sql('c')}), 'level', {deeper}) END, s -> s.dup)"
     )
+    return df.withColumn(out, F.when(F.col("_dup_doc").isNotNull(), F.expr(found))).drop("_dup_doc", "_dup_root")

@@ -95,20 +95,14 @@ def count_records(
     return computed_once(with_root, "records", F.size(_records_for(paths, spec_col)).cast("int")).drop(ROOT)
 
 
-def flatten_records(df: DataFrame, record: str = "record", out: str = "leaves", max_depth: int = 8) -> DataFrame:
+def flatten_records(df: DataFrame, record: str = "record", out: str = "leaves") -> DataFrame:
     """Adds ``leaves``: the record flattened to ordered dotted keys.
 
-    Nested objects give ``parent.child`` keys depth first in document order;
-    an empty object gives nothing; arrays stay whole as JSON text; a record
-    that is not an object becomes the single key ``value``; a key produced
-    twice keeps its first place and takes the later value.  Each nesting
-    level is its own projection; objects deeper than ``max_depth`` fail the
-    job instead of being cut."""
-    df = df.withColumn(out, built(("flat_start", record), lambda: J.flatten_start(record)))
-    step = built(("flat_round", out), lambda: J.flatten_round(out))
-    for _ in range(max_depth - 1):
-        df = df.withColumn(out, step)
-    return computed_once(df, out, built(("flat_finish", out, max_depth), lambda: J.flatten_finish(out, max_depth)))
+    Nested objects give ``parent.child`` keys depth first in document order,
+    to any depth; an empty object gives nothing; arrays stay whole as JSON
+    text; a record that is not an object becomes the single key ``value``; a
+    key produced twice keeps its first place and takes the later value."""
+    return computed_once(df, out, built(("flattened", record), lambda: J.flattened(record)))
 
 
 def with_normalized_keys(df: DataFrame, leaves: str = "leaves") -> DataFrame:

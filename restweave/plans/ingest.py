@@ -25,7 +25,7 @@ def spec_records(spark: SparkSession, folder: str, spec_id: int, source: DataFra
     Columns: the response columns, ``position``, ``record`` and ``leaves``
     (with normalised keys)."""
     spec = S.resolve_spec(spark, folder, spec_id)
-    base = source if source is not None else attempts(spark, folder)
+    base = source if source is not None else attempts(spark, folder, F.col("spec_id") == spec_id)
     good = R.good_responses(base.where(F.col("spec_id") == spec_id).select(*RESPONSE_COLS, "status", "body"))
     recs = R.explode_records(good, spec.json_path).drop("body", R.DOC, "status")
     return R.with_normalized_keys(R.flatten_records(recs))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restweave.operators.requests import with_good
-from restweave.sources.landing import attempts, read_table
+from restweave.sources.landing import judged_attempts, read_table
 
 # Leading/trailing white space, Unicode included (what str.strip removes).
 _EDGE_SPACE = r"^[\s\p{Z}\x{85}\x{1C}-\x{1F}]+|[\s\p{Z}\x{85}\x{1C}-\x{1F}]+$"
@@ -35,7 +34,7 @@ def keys_without_data(spark: SparkSession, folder: str) -> DataFrame:
     """Listed keys that no run ever fetched successfully, per keyed spec,
     and whether any request used them at all."""
     listed = key_list_clean(spark, folder).groupBy("spec_id", "key_value").agg(F.count(F.lit(1)).alias("list_rows"))
-    a = with_good(attempts(spark, folder).where(F.col("request_key").isNotNull()))
+    a = judged_attempts(spark, folder, F.col("request_key").isNotNull())
     used = a.groupBy("spec_id", F.col("request_key").alias("key_value")).agg(F.max("good").alias("_served"))
     return (
         listed.join(used, ["spec_id", "key_value"], "left")

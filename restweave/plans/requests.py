@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from restweave.operators import requests as Q
 from restweave.operators.ranking import rank_within
-from restweave.sources.landing import attempts, raw_attempts
+from restweave.sources.landing import attempts, judged_attempts, raw_attempts
 
 # Request timeout: the wait assumed for an attempt that never answered.
 REQUEST_TIMEOUT_S = 10.0
@@ -106,7 +106,7 @@ def parse_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that never got a good response, with their final outcome."""
-    r = Q.requests(attempts(spark, folder))
+    r = Q.requests(judged_attempts(spark, folder))
     return r.where(~F.col("succeeded")).select(
         "spec_id",
         "run_id",
@@ -137,7 +137,7 @@ def write_failures(df: DataFrame, path: str) -> None:
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: attempts, success, final status, the time retries spanned
     and what went wrong on the first attempt."""
-    r = Q.requests(attempts(spark, folder))
+    r = Q.requests(judged_attempts(spark, folder))
     fa = F.col("first_attempt")
     first_failure = (
         F.when(fa.isNull() | fa["good"], F.lit(None).cast("string"))
@@ -159,7 +159,7 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def auth_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec and run: requests, requests whose final attempt was rejected
     for credentials (401/403), and whether all were."""
-    r = Q.requests(attempts(spark, folder))
+    r = Q.requests(judged_attempts(spark, folder))
     rejected = F.coalesce(F.col("final_status").isin(401, 403), F.lit(False))
     return (
         r.groupBy("spec_id", "run_id")
@@ -176,7 +176,7 @@ def resume_after_stop(spark: SparkSession, folder: str, cutoff: dt.datetime | No
     without a good response landed at or before the cutoff."""
     cutoff = cutoff or dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
     c = F.lit(cutoff).cast("timestamp")
-    a = Q.with_good(attempts(spark, folder))
+    a = judged_attempts(spark, folder)
     landed = F.col("landed_at") <= c
     per_request = a.groupBy(*Q.REQUEST).agg(
         F.any_value("spec_id").alias("spec_id"),
@@ -252,7 +252,7 @@ def throttle_check(spark: SparkSession, folder: str) -> DataFrame:
 
     A task sends a bounded number of requests (its pages or keys), so the
     window per task stays small."""
-    a = attempts(spark, folder).where(F.col("attempt") == 1)
+    a = attempts(spark, folder, F.col("attempt") == 1)
     w = Window.partitionBy("run_id", "partition_id").orderBy("requested_at", "response_id")
     gaps = a.withColumn("_gap", Q.seconds_between(F.col("requested_at"), F.lag("requested_at").over(w)))
     return gaps.groupBy("run_id", "partition_id").agg(
@@ -293,7 +293,7 @@ def error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Failure causes per spec with counts, share of all attempts and a
     dense rank.  The cause vocabulary (statuses and error types) is small,
     so the per-spec ranking window is small too."""
-    a = Q.with_good(attempts(spark, folder))
+    a = judged_attempts(spark, folder)
     totals = a.groupBy("spec_id").agg(F.count(F.lit(1)).alias("_all"))
     causes = (
         a.where(~F.col("good"))
@@ -316,7 +316,7 @@ def endpoint_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec and UTC day of each request's first attempt: requests,
     successes, attempts, retried and failed requests, and exact p50/p95
     latency (the ceil(q*n)-th smallest)."""
-    a = Q.with_good(attempts(spark, folder))
+    a = judged_attempts(spark, folder)
     w_req = Window.partitionBy(*Q.REQUEST)
     dated = a.withColumn("day", F.to_date(F.min_by("requested_at", "attempt").over(w_req)))
     per_req = dated.groupBy("spec_id", "day", *Q.REQUEST).agg(
@@ -352,7 +352,7 @@ def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Ranking uses a global sort rather than a per-spec window, because one
     spec's keys can be most of the table."""
-    a = attempts(spark, folder).where(F.col("request_key").isNotNull())
+    a = attempts(spark, folder, F.col("request_key").isNotNull())
     per_key = a.groupBy("spec_id", "request_key").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_distinct("page").alias("pages")
     )
@@ -375,7 +375,7 @@ def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec: exact count of latencies and approximate p50/p90/p99 from a
     mergeable quantile sketch (rank error at most 1/10000 of n), each an
     observed latency."""
-    a = attempts(spark, folder).where(F.col("elapsed_ms").isNotNull())
+    a = attempts(spark, folder, F.col("elapsed_ms").isNotNull())
     q = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], 10000)
     return a.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "spec_id", "n",
@@ -392,7 +392,7 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Hot request keys per spec: keys taking at least 5% of the spec's
     keyed attempts.  Per-key counts come from a map-side combined
     aggregation, so they are exact and the hot key never concentrates."""
-    a = attempts(spark, folder).where(F.col("request_key").isNotNull())
+    a = attempts(spark, folder, F.col("request_key").isNotNull())
     per_key = a.groupBy("spec_id", "request_key").agg(F.count(F.lit(1)).alias("attempts"))
     totals = per_key.groupBy("spec_id").agg(F.sum("attempts").alias("_n"))
     return (

@@ -16,7 +16,7 @@ def all_spec_records(spark: SparkSession, folder: str, spec_ids=None) -> DataFra
     paths = S.spec_paths(spark, folder)
     if spec_ids is not None:
         paths = {k: v for k, v in paths.items() if k in spec_ids}
-    base = attempts(spark, folder).where(F.col("spec_id").isin(list(paths)))
+    base = attempts(spark, folder, F.col("spec_id").isin(list(paths)))
     good = R.good_responses(base)
     recs = R.explode_records(good, paths).drop("body", R.DOC)
     return R.flatten_records(recs)
@@ -67,7 +67,7 @@ def sample_schema_inference(spark: SparkSession, folder: str, sample_size: int =
     from pyspark.sql import Window
 
     paths = S.spec_paths(spark, folder)
-    good = R.good_responses(attempts(spark, folder).where(F.col("spec_id").isin(list(paths))))
+    good = R.good_responses(attempts(spark, folder, F.col("spec_id").isin(list(paths))))
     recs = R.explode_records(good, paths).drop("body", R.DOC)
     w = Window.partitionBy("spec_id").orderBy("requested_at", "response_id", "position")
     sample = recs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= sample_size)
@@ -90,13 +90,16 @@ def sample_schema_inference(spark: SparkSession, folder: str, sample_size: int =
     )
 
 
+# Decided by the spelling: 5.0 is not an integer, though VARIANT drops the zero.
+INTEGER = "^-?[0-9]+$"
+
+
 def value_class(leaf) -> F.Column:
     """JSON class of a non-null flattened value: boolean, integer, float,
     timestamp (ISO 8601 text) or string (other text and arrays)."""
     from restweave.functions.coerce import iso_instant
 
-    s = F.schema_of_variant(leaf["v"])
-    integer = s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
+    integer = leaf["text"].rlike(INTEGER)
     return (
         F.when(leaf["kind"] == "boolean", F.lit("boolean"))
         .when((leaf["kind"] == "number") & integer, F.lit("integer"))

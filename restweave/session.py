@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` as the cluster names it.  When it is unset
-    (a local session, as in tests) a fresh folder under the system temporary
-    directory is created and recorded in the session.
+    in a local session, as in tests, a fresh folder under the system temporary
+    directory is created and recorded in the session; on a cluster, where
+    other machines could not see it, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root and not spark.sparkContext.getCheckpointDir():
@@ -40,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
 
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="restweave-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from restweave.session import prepare
 
@@ -29,24 +28,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def attempts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct attempts: landed copies of one ``response_id`` count once.
+def attempts(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """Distinct attempts, those that satisfy ``where``: landed copies of one
+    ``response_id`` count once.
 
-    Copies are equal in every column, so keeping any one is exact.  The
-    de-duplication is one hash aggregation on ``response_id`` with a
-    map-side partial step, so copies landing in one file collapse before
-    the shuffle."""
-    return read_table(spark, folder, "api_responses").dropDuplicates(["response_id"])
+    Copies are equal in every column, so keeping any one is exact and
+    filtering first changes nothing.  Spark cannot move a filter below the
+    de-duplication by itself; given here, it reaches the Parquet scan and
+    only what is asked for is shuffled."""
+    return _filtered(spark, folder, where).dropDuplicates(["response_id"])
+
+
+def judged_attempts(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """:func:`attempts` with ``good`` (a good response) instead of ``body``:
+    bodies are judged at the scan and never shuffled."""
+    from restweave.operators.requests import with_good
+
+    return with_good(_filtered(spark, folder, where)).drop("body").dropDuplicates(["response_id"])
+
+
+def _filtered(spark: SparkSession, folder: str, where: Column | None) -> DataFrame:
+    landed = read_table(spark, folder, "api_responses")
+    return landed if where is None else landed.where(where)
 
 
 def raw_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts as landed, copies included."""
     return read_table(spark, folder, "api_responses")
 
-
-def is_good(df: DataFrame | None = None):
-    """Predicate for a good response: status 200 and a body that is one JSON
-    document."""
-    from restweave.functions.json import parse_document
-
-    return (F.col("status") == 200) & parse_document(F.col("body")).isNotNull()

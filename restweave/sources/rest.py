@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from restweave.sources.fetch import EMPTY_STATUSES, has_records
+from restweave.sources.fetch import EMPTY_STATUSES, answers, has_records
 from restweave.sources.http import Pacer, Policy, RequestsTransport, send
 
 RESPONSE_SCHEMA = T.StructType(
@@ -151,7 +151,9 @@ class RestReader(DataSourceReader):
         if s.strategy == "page":
             last = s.max_pages + s.start_page - 1 if s.max_pages else self._probe_last_page()
             pages = list(range(s.start_page, last + 1))
-            return [RangePartition(None, c[0], c[-1]) for c in _chunks(pages, s.chunk_size)]
+            # An empty listing is a range without pages: no partition at all
+            # would make Spark read the source once without one.
+            return [RangePartition(None, c[0], c[-1]) for c in _chunks(pages, s.chunk_size)] or [RangePartition(None, 1, 0)]
         return [RangePartition(None, None, None)]
 
     def _probe_last_page(self) -> int:
@@ -191,19 +193,14 @@ class RestReader(DataSourceReader):
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         transport, pacer = self._transport(), Pacer(s.policy.throttle)
-        keys = partition.keys if partition is not None and partition.keys is not None else [None]
+        keys = [None] if partition.keys is None else partition.keys
         for key in keys:
-            if not s.paged:
-                pages = [None]
-            elif partition is not None and partition.first_page is not None:
-                pages = range(partition.first_page, partition.last_page + 1)
+            if s.paged:
+                pages = None if partition.first_page is None else range(partition.first_page, partition.last_page + 1)
+                found = answers(transport, s.policy, pacer, key, pages, s.start_page, s.max_pages, s.json_path)
             else:
-                stop = s.start_page + (s.max_pages or 10_000)
-                pages = range(s.start_page, stop)
-            for page in pages:
-                answer, attempts = send(transport, s.policy, pacer, key, page)
-                if s.paged and answer.status in EMPTY_STATUSES and partition.first_page is None:
-                    break
+                found = iter([(None, *send(transport, s.policy, pacer, key, None))])
+            for page, answer, attempts in found:
                 good = answer.status == 200 and attempts[-1]["error"] is None
                 if not good and s.on_error == "fail" and answer.status not in EMPTY_STATUSES:
                     raise RuntimeError(
