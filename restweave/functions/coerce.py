@@ -146,7 +146,9 @@ def to_timestamp(leaf: Column) -> Column:
     return (
         F.when(kind != "string", F.lit(None).cast("timestamp"))
         .when(text.rlike(_ISO_EXTENDED), text.try_cast("timestamp"))
-        .otherwise(iso_instant(text))
+        # As a lambda it is interpreted: the rare forms would otherwise make the
+        # generated code of wide schemas too long to compile.
+        .otherwise(F.element_at(F.transform(F.array(text), lambda t: iso_instant(t)), 1))
     )
 
 

@@ -123,21 +123,23 @@ class Spec:
 _CACHE: dict = {}
 
 
-def _cached(spark: SparkSession, folder: str, what: str, build):
-    """Configuration tables are read once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder, what)
-    if key not in _CACHE:
-        _CACHE[key] = build()
-    return _CACHE[key]
+def _parsed(spark: SparkSession, folder: str, table: str, parse):
+    """What ``parse`` makes of a configuration table.  The few documents are
+    read each time, so a changed one is seen; only parsing is remembered."""
+    docs = read_table(spark, folder, table)
+    rows = sorted(map(tuple, docs.collect()), key=repr)
+    if _CACHE.get(table, (None,))[0] != rows:
+        _CACHE[table] = rows, parse(docs)
+    return _CACHE[table][1]
 
 
 def load_specs(spark: SparkSession, folder: str) -> dict[int, Spec]:
     """All job specs by id (a small configuration table)."""
-    return _cached(spark, folder, "specs", lambda: _load_specs(spark, folder))
+    return _parsed(spark, folder, "job_specs", _specs)
 
 
-def _load_specs(spark: SparkSession, folder: str) -> dict[int, Spec]:
-    rows = parse_job_specs(read_table(spark, folder, "job_specs")).collect()
+def _specs(docs: DataFrame) -> dict[int, Spec]:
+    rows = parse_job_specs(docs).collect()
     out = {}
     for r in rows:
         out[int(r.spec_id)] = Spec(
@@ -184,14 +186,14 @@ def load_schema(spark: SparkSession, folder: str, schema_id: int) -> list[Field]
 def load_all_schemas(spark: SparkSession, folder: str) -> dict[int, list[Field]]:
     """Declared fields of every schema document (a small configuration table)."""
 
-    def build():
-        rows = parse_schema_docs(read_table(spark, folder, "schema_docs")).collect()
+    def build(docs: DataFrame) -> dict[int, list[Field]]:
+        rows = parse_schema_docs(docs).collect()
         out: dict[int, list[Field]] = {}
         for r in sorted(rows, key=lambda r: (r.schema_id, r.ordinal)):
             out.setdefault(int(r.schema_id), []).append(Field(r.name, r.type, bool(r.nullable)))
         return out
 
-    return _cached(spark, folder, "schemas", build)
+    return _parsed(spark, folder, "schema_docs", build)
 
 
 def parse_job_specs_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from restweave.session import prepare
 
@@ -52,6 +53,20 @@ def _filtered(spark: SparkSession, folder: str, where: Column | None) -> DataFra
     return landed if where is None else landed.where(where)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path`` (a glob is allowed), or None if nothing
+    has been written there yet.  Any other failure is raised."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def raw_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts as landed, copies included."""
     return read_table(spark, folder, "api_responses")
