@@ -9,9 +9,13 @@ de-duplication of landed copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restweave.functions import coerce
+from restweave.functions import json as J
 from restweave.operators import records as R
 from restweave.operators import specs as S
 from restweave.sources.landing import attempts
@@ -120,3 +124,45 @@ def ingest_from_spec(spark: SparkSession, folder: str, spec_id: int = 2) -> Data
     """Generic entry point: the typed table of one spec of ``job_specs``
     (by default the shipments spec), with its path and schema source."""
     return ingest_spec(spark, folder, spec_id)
+
+
+def _checked_records(spark: SparkSession, folder: str, spec_id: int) -> tuple[DataFrame, list[S.Field]]:
+    """Records of one spec with ``_typed``, their converted fields, and the
+    names of fields that typing damages: ``lost`` (a value that converts to
+    NULL) and ``missing`` (NULL though declared not nullable)."""
+    fields = S.load_schema(spark, folder, spec_id)
+    leaves = F.struct(*[R.leaf_by_name(F.col("leaves"), f.name).alias(f"f{i}") for i, f in enumerate(fields)])
+    bound = R.computed_once(spec_records(spark, folder, spec_id), "_bound", leaves)
+    typed = F.struct(*[coerce.convert(F.col(f"_bound.f{i}"), f.type).alias(f.name) for i, f in enumerate(fields)])
+    rows = R.computed_once(bound, "_typed", typed)
+
+    def names(damaged):
+        return F.array_compact(F.array(F.lit(None).cast("string"), *[F.when(damaged(i, f), F.lit(f.name)) for i, f in enumerate(fields)]))
+
+    def lost(i, f):
+        converted = F.col("_typed").getField(f.name).isNull()
+        return F.lit(f.type in ("long", "double", "timestamp")) & (F.col(f"_bound.f{i}.kind") != "null") & converted
+
+    def missing(i, f):
+        return F.lit(not f.nullable) & F.col("_typed").getField(f.name).isNull()
+
+    return rows.select("*", names(lost).alias("lost"), names(missing).alias("missing")), fields
+
+
+def quarantine_records(spark: SparkSession, folder: str, spec_ids: tuple[int, ...] = (2, 3, 4, 5, 7)) -> DataFrame:
+    """Records that typing would damage, with the names of the damaged
+    fields, instead of NULLs in the typed tables."""
+    damaged = [_checked_records(spark, folder, i)[0].where((F.size("lost") > 0) | (F.size("missing") > 0)) for i in spec_ids]
+    found = [d.select("response_id", "position", "spec_id", "lost", "missing", J.node_json("record").alias("record")) for d in damaged]
+    return reduce(DataFrame.unionByName, found)
+
+
+def write_checked(spark: SparkSession, folder: str, spec_id: int, typed_path: str, quarantine_path: str) -> None:
+    """Writes one spec's undamaged records to its typed table and the others
+    to a quarantine table; a repeated run replaces both."""
+    rows, fields = _checked_records(spark, folder, spec_id)
+    whole = rows.where((F.size("lost") == 0) & (F.size("missing") == 0))
+    whole.select(*RESPONSE_COLS, "position", *[F.col("_typed").getField(f.name).alias(f.name) for f in fields]).write.mode(
+        "overwrite"
+    ).parquet(typed_path)
+    quarantine_records(spark, folder, (spec_id,)).write.mode("overwrite").parquet(quarantine_path)
