@@ -12,7 +12,9 @@ Options (all strings): ``base_url``, ``endpoint``, ``params`` (JSON object),
 ``page`` or ``param``), ``chunk_size`` (10), ``param_key``, ``param_list``
 (comma list), ``json_path``, ``throttle`` (1), ``retries`` (2),
 ``backoff_factor`` (2), ``timeout`` (10), ``on_error`` (``fail`` or
-``skip``).
+``skip``), ``max_partitions`` (no bound; with it at most so many tasks
+send requests, so the whole read stays below ``max_partitions / throttle``
+requests a second).
 
 Strategies: none -- one task reads every page in order (or one request);
 ``page`` -- pages ``start_page..last`` cut into ranges of ``chunk_size``,
@@ -24,9 +26,11 @@ chunked ``chunk_size`` per task.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -70,6 +74,7 @@ class ScanOptions:
     max_pages: int | None
     strategy: str
     chunk_size: int
+    max_partitions: int | None
     keys: list[str] | None
     json_path: str | None
     on_error: str
@@ -117,6 +122,7 @@ class ScanOptions:
             max_pages=int(o["max_pages"]) if o.get("max_pages") else None,
             strategy=strategy,
             chunk_size=max(1, int(o.get("chunk_size", 10))),
+            max_partitions=int(o["max_partitions"]) if o.get("max_partitions") else None,
             keys=keys,
             json_path=o.get("json_path") or None,
             on_error=on_error,
@@ -129,7 +135,10 @@ class RangePartition(InputPartition):
         self.keys, self.first_page, self.last_page = keys, first_page, last_page
 
 
-def _chunks(items, size):
+def _chunks(items, size, most=None):
+    """Runs of ``size`` items, or longer ones if there would be over ``most``."""
+    if most:
+        size = max(size, -(-len(items) // most))
     return [items[i : i + size] for i in range(0, len(items), size)]
 
 
@@ -146,14 +155,14 @@ class RestReader(DataSourceReader):
     def partitions(self):
         s = self.scan
         if s.keys is not None:
-            chunks = _chunks(s.keys, s.chunk_size)
+            chunks = _chunks(s.keys, s.chunk_size, s.max_partitions)
             return [RangePartition(chunk, None, None) for chunk in chunks] or [RangePartition([], None, None)]
         if s.strategy == "page":
             last = s.max_pages + s.start_page - 1 if s.max_pages else self._probe_last_page()
             pages = list(range(s.start_page, last + 1))
             # An empty listing is a range without pages: no partition at all
             # would make Spark read the source once without one.
-            return [RangePartition(None, c[0], c[-1]) for c in _chunks(pages, s.chunk_size)] or [RangePartition(None, 1, 0)]
+            return [RangePartition(None, c[0], c[-1]) for c in _chunks(pages, s.chunk_size, s.max_partitions)] or [RangePartition(None, 1, 0)]
         return [RangePartition(None, None, None)]
 
     def _probe_last_page(self) -> int:
@@ -269,31 +278,67 @@ def read_rest(spark: SparkSession, schema: T.StructType | None = None, bind: str
     (a root array gives its elements), flattens them and binds ``schema``'s
     fields by normalised name (``bind='position'`` binds by place, as a
     plain row loop does).  Without a schema every flattened key of the first
-    record becomes a text column."""
-    from pyspark.sql import functions as F
-
+    record becomes a text column; one request, sent beforehand, finds them."""
     from restweave.functions import coerce
     from restweave.operators import records as R
 
-    responses = spark.read.format("rest").options(**{k: str(v) for k, v in options.items()}).load()
-    good = responses.where((F.col("status") == 200) & F.col("error").isNull())
-    recs = R.with_normalized_keys(R.flatten_records(R.explode_records(good, options.get("json_path"))))
+    def flat(options: dict) -> DataFrame:
+        responses = spark.read.format("rest").options(**{k: str(v) for k, v in options.items()}).load()
+        good = responses.where((F.col("status") == 200) & F.col("error").isNull())
+        return R.with_normalized_keys(R.flatten_records(R.explode_records(good, options.get("json_path"))))
+
+    recs = flat(options)
     if schema is None:
-        first = recs.orderBy("partition_id", "key", "page", "position").select("leaves").first()
+        first = flat(_probe(options)).orderBy("position").select("leaves").first()
         names = [leaf["key"] for leaf in first["leaves"]] if first else []
         fields = [(n, "string", True) for n in names]
     else:
         fields = [(f.name, f.dataType.typeName(), f.nullable) for f in schema.fields]
     leaves = F.col("leaves")
-    if bind == "position":
+    if schema is None:  # inferred columns are exact keys: a.b and ab differ
+        bound = [(n, t, nl, _leaf_of(leaves, n)) for n, t, nl in fields]
+    elif bind == "position":
         bound = [(n, t, nl, R.leaf_by_position(leaves, i)) for i, (n, t, nl) in enumerate(fields)]
     else:
         bound = [(n, t, nl, R.leaf_by_name(leaves, n)) for n, t, nl in fields]
     return R.typed_select(recs, [], [(n, coerce.declared_type_py(t), nl, leaf) for n, t, nl, leaf in bound])
 
 
-def read_from_config(spark: SparkSession, spec_json: str, schema: T.StructType | None = None, **overrides) -> DataFrame:
-    """Run a read from a job spec document (``ingest-source-config``)."""
+def _leaf_of(leaves: Column, key: str) -> Column:
+    return F.try_element_at(F.filter(leaves, lambda leaf: leaf["key"] == F.lit(key)), F.lit(1))
+
+
+def _probe(options: dict) -> dict:
+    """Options that send only the first request of a read."""
+    first = {k: v for k, v in options.items() if k != "partitioning_strategy"} | {"max_pages": 1}
+    if options.get("param_list"):
+        first["param_list"] = next((k for k in str(options["param_list"]).split(",") if k.strip()), "")
+    return first
+
+
+def declared_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema that a document of declared fields describes."""
+    from restweave.operators.specs import parse_schema_docs
+
+    docs = spark.read.text(path, wholetext=True).selectExpr("0L AS schema_id", "value AS schema_json")
+    fields = parse_schema_docs(docs).orderBy("ordinal").collect()
+    return T.StructType([T.StructField(f.name, T.StructType.fromDDL(f"x {f.type}")[0].dataType, f.nullable) for f in fields])
+
+
+def read_from_config(
+    spark: SparkSession,
+    spec_json: str,
+    schema: T.StructType | None = None,
+    schema_root: str = "",
+    secret: Callable[[str], str] | None = None,
+    **overrides,
+) -> DataFrame:
+    """Run a read from a job spec document (``ingest-source-config``).
+
+    Without a ``schema``, the spec decides: ``infer_schema`` infers one, else
+    the document at ``schema_path``, relative to ``schema_root``, declares it.
+    ``secret`` turns the ``secret_ref`` of the spec's ``auth`` into the token
+    or password; ``overrides`` replace single options."""
     cfg = json.loads(spec_json)["ingest-source-config"]
     ep = cfg.get("endpoint", {})
     options = {
@@ -308,5 +353,13 @@ def read_from_config(spark: SparkSession, spec_json: str, schema: T.StructType |
     for opt in ("json_path", "param_key"):
         if cfg.get(opt):
             options[opt] = cfg[opt]
+    auth = cfg.get("auth")
+    if auth and not {"auth_token", "password"} & set(overrides):
+        if secret is None:
+            raise ValueError("the spec needs credentials: give secret, auth_token or username and password")
+        found = secret(auth["secret_ref"])
+        options |= {"username": auth["username"], "password": found} if auth["kind"] == "basic" else {"auth_token": found}
     options.update({k: str(v) for k, v in overrides.items()})
+    if schema is None and str(cfg.get("infer_schema", "")).lower() != "true" and cfg.get("schema_path"):
+        schema = declared_schema(spark, schema_root.rstrip("/") + "/" + cfg["schema_path"] if schema_root else cfg["schema_path"])
     return read_rest(spark, schema=schema, **options)
