@@ -39,8 +39,12 @@ BLOCKS = CONTAINERS | HIDDEN | MAIN | set(
 BOILERPLATE = set(
     "ad ads adsense advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer header menu nav navbar navigation newsletter notice popup promo related search share sharing "
-    "sidebar social sponsored subscribe toolbar widget".split()
+    "sidebar social sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot comment-list comments-area comments-section cookie-banner cookie-consent cookie-notice main-menu main-nav "
+    "post-comments share-buttons site-footer site-header site-nav".split()
 )
+#: Elements that say with such a name what page they are, not what they hold.
+PAGE = {"html", "body"}
 
 TAG = re.compile(
     r"<(?:!--(?:.*?-->|.*)|[!?][^>]*+(?:>|$)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|/?[a-zA-Z][^>]*+(?:(>)|$))", re.S
@@ -79,7 +83,7 @@ class Page:
                 if tag in RAW:
                     end = re.compile(f"</{re.escape(tag)}(?=[\\s/>]|$)", re.I).search(html, at)
                     at = end.start() if end else len(html)
-                hides = tag in HIDDEN or not BOILERPLATE.isdisjoint(names.split())
+                hides = tag in HIDDEN or tag not in PAGE and not BOILERPLATE.isdisjoint(names.split())
                 self._open.append((tag, names, len(self.blocks), hides or hidden))
             hidden = bool(self._open) and self._open[-1][3]
         if not hidden:
