@@ -67,7 +67,9 @@ def test_odd_rows_have_a_score(spark, lexicon):
 def test_pipeline_drops_toxic_repeated_and_leaked_documents(spark, tmp_path):
     rows = labelled()
     item = " ".join(WORDS[:30])
-    texts = [r[:2] for r in rows] + [(2000, "before " + item + " after"), (2001, rows[1][1]), (2002, rows[1][1]), (2003, None), (None, "no id at all here.")]
+    texts = [r[:2] for r in rows] + [(2000, "before " + item + " after"), (2001, rows[1][1]), (2002, rows[1][1]), (2003, None)]
+    # Different texts without an id or under one id, one of them leaked.
+    texts += [(None, "no id at all here."), (None, "nor has this other one."), (2004, "one text of two."), (2004, "and the second, longer."), (2004, item)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -77,6 +79,7 @@ def test_pipeline_drops_toxic_repeated_and_leaked_documents(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "shard", "bits"], name
     kept = sorted(r.doc_id for r in docs.collect() if r.doc_id is not None)
     clean = [i for i, _, toxic in rows if not toxic]
-    assert kept == [*clean, 2003]
+    assert kept == [*clean, 2003, 2004, 2004]
+    assert docs.filter("doc_id IS NULL").count() == 2
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {*kept, None}
