@@ -20,24 +20,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(toxicity.toxicity(docs, F.col("text"), lexicon) < queries.TOXIC_FROM)
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, which tells rows apart that share an id, or have
-    none, but differ in their texts.  Rows without an id come last."""
-    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest
     id.  Of equal rows one stays; different texts under one id all stay."""
-    rows = _with_row(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", row)
     groups = simhash.near_duplicates(rows, doc_id="_row")
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
     return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    rows = _with_row(docs)
+    """Documents that hold no benchmark item.  Texts that share an id, or have
+    none, are judged each on its own."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     leaks = decontaminate.benchmark_leaks(rows, read(spark, folder, "benchmark"), doc_id="_row")
     return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
