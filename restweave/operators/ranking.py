@@ -15,11 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Above this many partitions the offsets table is joined without a
-# broadcast hint (it has one row per partition of the sorted data).
-BROADCAST_PARTITIONS = 100_000
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "_row") -> DataFrame:
     """Adds ``out``: 1-based position of each row in the global ``order``
     (which must be total for the numbering to be repeatable).
@@ -41,12 +36,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "_row")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    if tagged.rdd.getNumPartitions() <= BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     # monotonically_increasing_id is the partition id in the upper 31 bits
     # and the row's place in the partition in the lower 33.
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return tagged.join(offsets, "_pid").select(
+    return tagged.join(F.broadcast(offsets), "_pid").select(
         *[F.col(f"`{n}`") for n in names], (F.col("_off") + local + 1).alias(out)
     )
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from restweave.operators import requests as Q
 from restweave.operators.ranking import rank_within
-from restweave.sources.landing import attempts, judged_attempts, raw_attempts
+from restweave.session import scratch_path
+from restweave.sources.landing import attempts, judged_attempts, raw_attempts, read_if_there
 
 # Request timeout: the wait assumed for an attempt that never answered.
 REQUEST_TIMEOUT_S = 10.0
@@ -26,23 +27,28 @@ THROTTLE_S = 1.0
 # ---------------------------------------------------------------- landing
 
 
-def land_responses(spark: SparkSession, folder: str) -> DataFrame:
+def land_responses(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The raw attempt table once, landed copies collapsed, nothing else
-    dropped; column values byte-for-byte the input's."""
-    return attempts(spark, folder)
+    dropped; column values byte-for-byte the input's.
+
+    Written to the landing table at ``path`` (by default a new one under the
+    checkpoint folder) and read back from it."""
+    path = path or scratch_path(spark, "landing")
+    found = attempts(spark, folder)
+    write_landing(found, path)
+    landed = spark.read.parquet(path)
+    return landed.select(*[F.col(f.name).cast(f.dataType) for f in found.schema])
 
 
 def write_landing(df: DataFrame, path: str) -> None:
-    """Write the landing partitioned by ``spec_id`` and UTC date of
-    ``requested_at``.  Touched partitions are replaced, so a rerun over the
-    same input adds no duplicate rows."""
-    out = df.withColumn("request_date", F.to_date(F.col("requested_at")))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("spec_id", "request_date")
-        .parquet(path)
-    )
+    """Append the attempts that the landing table at ``path`` does not hold
+    yet, partitioned by ``spec_id`` and UTC date of ``requested_at``.  A rerun
+    adds nothing, and a late attempt leaves the others of its day alone."""
+    new = df.dropDuplicates(["response_id"]).withColumn("request_date", F.to_date("requested_at"))
+    landed = read_if_there(df.sparkSession, path)
+    if landed is not None:
+        new = new.join(landed.select("response_id"), "response_id", "left_anti")
+    new.write.mode("append").partitionBy("spec_id", "request_date").parquet(path)
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
