@@ -4,11 +4,13 @@ For a job spec: take the distinct attempts of the spec, keep good
 responses, find records at the spec's path, flatten each record, bind the
 declared schema's fields by normalised name and convert values to the
 declared types.  Every step is a row-wise expression; the only shuffle is the
-de-duplication of landed copies.
+de-duplication of landed copies.  The typed table is written, with the requests
+that failed in a table beside it.
 """
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from restweave.functions import coerce
 from restweave.functions import json as J
 from restweave.operators import records as R
 from restweave.operators import specs as S
+from restweave.plans.requests import failed_requests_of
+from restweave.session import scratch_path
 from restweave.sources.landing import attempts
 
 RESPONSE_COLS = ["response_id", "spec_id", "run_id", "request_key", "page", "requested_at", "landed_at"]
@@ -57,43 +61,58 @@ def typed_records(
     return typed, fields
 
 
-def _ingest(spark, folder, spec_id, keys, source=None) -> DataFrame:
+def typed_table(spark: SparkSession, folder: str, spec_id: int, keys: list[str], source: DataFrame | None = None) -> DataFrame:
+    """The columns ``keys`` and the declared fields of one spec's records."""
     typed, fields = typed_records(spark, folder, spec_id, source)
     return typed.select(*keys, *[F.col(f"`{f.name}`") for f in fields])
 
 
-def ingest_shipments(spark: SparkSession, folder: str) -> DataFrame:
+SHIPMENT_KEYS = ["run_id", "page", "position"]
+
+
+def kept(spark: SparkSession, folder: str, spec_id: int, typed: DataFrame, out: str | None) -> DataFrame:
+    """``typed`` as written to ``out/typed``, beside the spec's failed requests
+    in ``out/failures``.
+
+    ``out`` must be new, so no run can damage the tables of another; by
+    default it is a new folder under the checkpoint folder."""
+    out = out or scratch_path(spark, f"spec-{spec_id}")
+    typed.write.parquet(os.path.join(out, "typed"))
+    failed_requests_of(spark, folder, spec_id).write.parquet(os.path.join(out, "failures"))
+    return spark.read.schema(typed.schema).parquet(os.path.join(out, "typed"))
+
+
+def ingest_shipments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Shipments (spec 2): one typed row per record at ``results`` of every
     good page response of every run."""
-    return _ingest(spark, folder, 2, ["run_id", "page", "position"])
+    return kept(spark, folder, 2, typed_table(spark, folder, 2, SHIPMENT_KEYS), out)
 
 
-def ingest_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Accounts (spec 3): one typed row per record at ``data`` of every
     good keyed response; ``data`` may be an object or an array."""
-    return _ingest(spark, folder, 3, ["run_id", "request_key", "position"])
+    return kept(spark, folder, 3, typed_table(spark, folder, 3, ["run_id", "request_key", "position"]), out)
 
 
-def ingest_account_orders(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_account_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Account orders (spec 4): one typed row per record at ``data.orders``
     of every good response, for every key and page."""
-    return _ingest(spark, folder, 4, ["run_id", "request_key", "page", "position"])
+    return kept(spark, folder, 4, typed_table(spark, folder, 4, ["run_id", "request_key", "page", "position"]), out)
 
 
-def ingest_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_sensor_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Sensor readings (spec 5): one typed row per record at
     ``payload.readings``; bare numbers land in ``value``."""
-    return _ingest(spark, folder, 5, ["run_id", "page", "position"])
+    return kept(spark, folder, 5, typed_table(spark, folder, 5, ["run_id", "page", "position"]), out)
 
 
-def ingest_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_invoices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Invoices (spec 7): typed rows at ``items``.  When every request is
-    rejected the table is empty and
-    :func:`restweave.plans.requests.failed_requests_of` lists them."""
-    return _ingest(spark, folder, 7, ["run_id", "request_key", "position"])
+    rejected the table is empty and the failures table lists them."""
+    return kept(spark, folder, 7, typed_table(spark, folder, 7, ["run_id", "request_key", "position"]), out)
 
 
-def ingest_service_status(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_service_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Service status (spec 6): one all-text row per good response, with
     columns inferred from the flattened keys of the earliest good response."""
     from restweave.plans.schema_inference import probe_field_names
@@ -102,7 +121,7 @@ def ingest_service_status(spark: SparkSession, folder: str) -> DataFrame:
     recs = spec_records(spark, folder, 6)
     leaves = F.col("leaves")
     bound = [(n, "string", True, R.leaf_by_name(leaves, n)) for n in names]
-    return R.typed_select(recs, ["run_id", "requested_at"], bound)
+    return kept(spark, folder, 6, R.typed_select(recs, ["run_id", "requested_at"], bound), out)
 
 
 def ingest_spec(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
@@ -111,7 +130,7 @@ def ingest_spec(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
     spec = S.resolve_spec(spark, folder, spec_id)
     keys = ["run_id", "request_key", "page", "position"]
     if spec.schema_id is not None and not spec.infer_schema:
-        return _ingest(spark, folder, spec_id, keys)
+        return typed_table(spark, folder, spec_id, keys)
     from restweave.plans.schema_inference import probe_field_names
 
     names = probe_field_names(spark, folder, spec_id)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restweave.operators import requests as Q
@@ -110,9 +110,10 @@ def parse_bodies(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- requests
 
 
-def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests that never got a good response, with their final outcome."""
-    r = Q.requests(judged_attempts(spark, folder))
+def failed_requests(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """Requests that never got a good response, with their final outcome.
+    ``where`` chooses the attempts that are read."""
+    r = Q.requests(judged_attempts(spark, folder, where))
     return r.where(~F.col("succeeded")).select(
         "spec_id",
         "run_id",
@@ -131,15 +132,10 @@ def failed_requests_of(spark: SparkSession, folder: str, spec_id: int) -> DataFr
     request URL replaced by ``***`` so the table can be shared."""
     from restweave.plans.audit import redact_url
 
-    failed = failed_requests(spark, folder).where(F.col("spec_id") == spec_id)
+    failed = failed_requests(spark, folder, F.col("spec_id") == spec_id)
     return failed.withColumn("request_url", redact_url(F.col("request_url")))
 
 
-def write_failures(df: DataFrame, path: str) -> None:
-    """Write a failures table beside a data table (replacing it)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: attempts, success, final status, the time retries spanned
     and what went wrong on the first attempt."""
