@@ -178,10 +178,8 @@ def quarantine_records(spark: SparkSession, folder: str, spec_ids: tuple[int, ..
 
 def write_checked(spark: SparkSession, folder: str, spec_id: int, typed_path: str, quarantine_path: str) -> None:
     """Writes one spec's undamaged records to its typed table and the others
-    to a quarantine table; a repeated run replaces both."""
+    to a quarantine table.  Both paths must be new."""
     rows, fields = _checked_records(spark, folder, spec_id)
     whole = rows.where((F.size("lost") == 0) & (F.size("missing") == 0))
-    whole.select(*RESPONSE_COLS, "position", *[F.col("_typed").getField(f.name).alias(f.name) for f in fields]).write.mode(
-        "overwrite"
-    ).parquet(typed_path)
-    quarantine_records(spark, folder, (spec_id,)).write.mode("overwrite").parquet(quarantine_path)
+    whole.select(*RESPONSE_COLS, "position", *[F.col("_typed").getField(f.name).alias(f.name) for f in fields]).write.parquet(typed_path)
+    quarantine_records(spark, folder, (spec_id,)).write.parquet(quarantine_path)
