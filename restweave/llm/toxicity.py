@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ BEGINNINGS = (4, 5, 6)
 #: patterns than the sample has; and its odds must rise e^WEIGHT-fold.
 EVIDENCE, WEIGHT, MOST_WEIGHT = 12.0, 4.0, 6.0
 MOST_PATTERNS = 5_000
-#: MinHash values by which copies among the labelled documents are told.
-COPY_HASHES = 4
+#: MinHash values of a text's word pairs; near copies agree in more than half.
+COPY_HASHES = 64
 WORD = r"[^\p{L}\p{N}]+"
 
 #: Words by their part in a clause, in English, German, French and Spanish.
@@ -62,19 +63,35 @@ def _beginnings(words: str, size: int) -> Column:
     return F.transform(F.filter(words, lambda w: F.length(w) > size), lambda w: F.substring(w, 1, size))
 
 
-def _weights(taught: DataFrame) -> DataFrame:
-    """``weight`` of each ``_id``: one over the number of near copies that its
-    text has, itself included.  Copies are told by shared MinHash values of
-    word pairs; they are one piece of evidence, however many they are."""
+def _signature(words: str) -> Column:
+    """MinHash values of the word pairs of a text; a single word is a pair."""
+    rng = np.random.default_rng(1)
+    masks, factors = rng.integers(1 << 64, size=(2, COPY_HASHES), dtype="uint64")
 
-    def least(seed: int) -> Column:
-        return F.array_min(F.transform("pairs", lambda h: F.xxhash64(h, F.lit(seed))))
+    @F.pandas_udf("array<long>")
+    def least(pairs: pd.Series) -> pd.Series:
+        def values(hashes: np.ndarray) -> np.ndarray:
+            hashes = np.asarray(hashes, "int64").view("uint64")
+            return np.array([((hashes ^ m) * f).min() for m, f in zip(masks, factors | np.uint64(1))]).view("int64")
 
-    places = F.when(F.size("words") > 1, F.sequence(F.lit(1), F.size("words") - 1))
-    pairs = F.transform(places, lambda i: F.xxhash64(F.slice("words", i, 2)))
-    hashed = taught.select("_id", pairs.alias("pairs")).select("_id", F.posexplode(F.array(*map(least, range(COPY_HASHES)))).alias("i", "hash"))
-    copies = hashed.groupBy("i", "hash").agg(F.countDistinct("_id").alias("n"))
-    return hashed.join(copies, ["i", "hash"]).groupBy("_id").agg((1 / F.max("n")).alias("weight"))
+        return pairs.map(values)
+
+    places = F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)))
+    return least(F.transform(places, lambda i: F.xxhash64(F.slice(words, i, 2))))
+
+
+def _weight(taught: DataFrame) -> Column:
+    """One over the number of near copies that a text has among ``taught``,
+    itself included: copies are one piece of evidence, however many they are.
+    Texts that only share a passage or common words are no copies."""
+    # A few hundred bytes for each document of the sample.
+    known = np.array([r[0] for r in taught.select("signature").collect()], "int64").reshape(-1, COPY_HASHES)
+
+    @F.pandas_udf("double")
+    def weight(signatures: pd.Series) -> pd.Series:
+        return signatures.map(lambda s: 1 / max(1, int((2 * (known == s).sum(axis=1) > COPY_HASHES).sum()))).astype("float64")
+
+    return weight("signature")
 
 
 def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Lexicon:
@@ -89,7 +106,9 @@ def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: st
     )
     # Written, so that all documents are read only once for the sample.
     texts = docs.select(F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "_id")
-    taught = written(texts, "labelled").select("_id", "toxic", F.split(F.lower("text"), WORD).alias("words"))
+    small_batches(docs.sparkSession)
+    words = texts.select("toxic", F.split(F.lower(F.coalesce("text", F.lit(""))), WORD).alias("words"))
+    taught = written(words.withColumn("signature", _signature("words")), "labelled")
     patterns = F.array_distinct(
         F.concat(
             F.transform("words", lambda w: F.concat(w, F.lit("$"))),
@@ -98,8 +117,8 @@ def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: st
         )
     )
     counts = (
-        taught.join(F.broadcast(_weights(taught)), "_id", "left")
-        .select("toxic", F.coalesce("weight", F.lit(1.0)).alias("weight"), F.explode(patterns).alias("pattern"))
+        taught.select("toxic", "words", _weight(taught).alias("weight"))
+        .select("toxic", "weight", F.explode(patterns).alias("pattern"))
         .groupBy("pattern")
         .agg(F.sum(F.col("toxic") * F.col("weight")).alias("t"), F.sum((1 - F.col("toxic")) * F.col("weight")).alias("c"))
     )

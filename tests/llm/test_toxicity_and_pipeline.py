@@ -40,6 +40,13 @@ def test_lexicon_has_insults_and_not_the_words_of_copies(lexicon):
     assert not [w for w in lexicon.words if w.endswith("xx")]
 
 
+def test_texts_that_share_a_passage_are_no_copies(spark):
+    passage = " This text may be shared under the same terms as long as its source is named."
+    rows = [(i, text + passage, toxic) for i, text, toxic in labelled(400, seed=3)]
+    found = toxicity.learned(documents(spark, [r[:2] for r in rows]), spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int"))
+    assert {*INSULTS} <= {*found.words} and "krav" in found.beginnings
+
+
 def test_unseen_documents_are_told_apart(spark, lexicon):
     rows = labelled(300, seed=2)
     docs = documents(spark, [r[:2] for r in rows])
