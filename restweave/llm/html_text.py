@@ -30,6 +30,8 @@ BROADCAST_HOSTS = 100_000
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 HIDDEN = RAW | set("head nav header footer aside form button select dialog menu object video audio canvas".split())
+#: What can stand in a head; anything else ends it, since </head> is optional.
+IN_HEAD = set("base link meta noscript script style template title".split())
 MAIN = {"article", "main"}
 CONTAINERS = set("div section ul ol dl table figure details center".split())
 BLOCKS = CONTAINERS | HIDDEN | MAIN | set(
@@ -63,10 +65,9 @@ class Page:
         self._text: list[str] = []
         # Open elements: tag, names, first block, whether it hides its text.
         self._open: list[tuple[str, str, int, bool]] = []
-        at, hidden = 0, False
+        at = 0
         while match := TAG.search(html, at):
-            if not hidden and match.start() > at:
-                self._text.append(html[at : match.start()])
+            self._add(html[at : match.start()])
             at = match.end()
             if not (tag := (match[2] or "").lower()):
                 continue
@@ -77,6 +78,8 @@ class Page:
             if match[1]:
                 self._close(tag)
             elif tag not in VOID:
+                if tag not in IN_HEAD:
+                    self._end_head()
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(match[3])).lower() if match[3] else ""
                 if tag in BLOCKS and any(t == "p" for t, *_ in self._open[-4:]):
                     self._close("p")
@@ -84,14 +87,25 @@ class Page:
                     end = re.compile(f"</{re.escape(tag)}(?=[\\s/>]|$)", re.I).search(html, at)
                     at = end.start() if end else len(html)
                 hides = tag in HIDDEN or tag not in PAGE and not BOILERPLATE.isdisjoint(names.split())
-                self._open.append((tag, names, len(self.blocks), hides or hidden))
-            hidden = bool(self._open) and self._open[-1][3]
-        if not hidden:
-            self._text.append(html[at:])
+                self._open.append((tag, names, len(self.blocks), hides or self._hidden()))
+        self._add(html[at:])
         self._end_block()
         while self._open:
             self._close(self._open[-1][0])
 
+    def _hidden(self) -> bool:
+        return bool(self._open) and self._open[-1][3]
+
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._close("head")
+
+    def _add(self, text: str) -> None:
+        if text and not text.isspace():
+            self._end_head()
+        if text and not self._hidden():
+            self._text.append(text)
+
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join(unescape("".join(self._text)).split()):

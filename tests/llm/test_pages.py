@@ -31,6 +31,9 @@ def article(body, before="", after=""):
         ("<article><p>cut off <a href='x", "cut off"),
         ("<p>a</b></i></div>b<", "a\nb<"),
         ("<nav>only a menu</nav>", ""),
+        ("<html><head><title>T</title><body><p>text", "text"),
+        ("<head><meta charset=utf-8><title>T</title><script>x</script>\n<p>text<div>more</div>", "text\nmore"),
+        ("<head><title>T</title> bare text", "bare text"),
         ("<body class='search'><div class='Cookie-Notice'>We use cookies</div><p>found</p>", "found"),
         ("<div role=navigation>menu</div><section id='comments'><article class='comment'>no</article></section><p>yes</p>", "yes"),
         ("<main><p>" + "x " * 50_000 + "</p></main>", ("x " * 50_000).strip()),
