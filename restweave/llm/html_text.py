@@ -4,7 +4,8 @@ Three kinds of subtrees go: elements that are boilerplate by what they are
 (menus, forms, scripts, adverts, comments), everything outside the article
 where a page has one, and templates: containers whose content recurs on many
 pages of the same host.  Templates are found by hashing element subtrees and
-counting the pages of each host that hold a hash.  A paragraph is never a
+counting the different pages of each host that hold a hash; copies of a page
+under other addresses count once.  A paragraph is never a
 template by itself, since authors repeat sentences; the box around it may be.
 """
 
@@ -128,6 +129,10 @@ class Page:
             if name == tag:
                 return
 
+    def content(self) -> int:
+        """Hash of all text, equal for copies of a page."""
+        return xxh64_intdigest("\n".join(self.blocks)) - (1 << 63)
+
     def text(self, templates: set[int]) -> str:
         keep = [not self.main] * len(self.blocks)
         for first, last in self.main:
@@ -144,11 +149,12 @@ def site_templates(pages: DataFrame, least: int = PAGES, share: float = SHARE) -
 
     def boxes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, box) for host, html in zip(batch["host"], batch["html"]) for box in {0, *(b for b, *_ in Page(html).boxes)}]
-            yield pd.DataFrame(rows, columns=["host", "box"])
+            pages = [(host, Page(html)) for host, html in zip(batch["host"], batch["html"])]
+            rows = [(host, page.content(), box) for host, page in pages for box in {0, *(b for b, *_ in page.boxes)}]
+            yield pd.DataFrame(rows, columns=["host", "content", "box"])
 
     # Every page also counts once under 0, which gives the pages per host.
-    counts = pages.select("host", "html").mapInPandas(boxes, "host string, box long").groupBy("host", "box").count()
+    counts = pages.select("host", "html").mapInPandas(boxes, "host string, content long, box long").distinct().groupBy("host", "box").count()
     of_host = counts.groupBy("host").agg(
         F.max(F.when(F.col("box") == 0, F.col("count"))).alias("pages"),
         F.collect_list(F.when((F.col("box") != 0) & (F.col("count") >= least), F.struct("box", "count"))).alias("often"),

@@ -55,6 +55,13 @@ def test_templates_of_a_site_are_removed(spark):
     assert html_text.main_texts(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_copies_of_a_page_make_no_template(spark):
+    body = "<body><article><h1>Title</h1><div><p>The whole story</p></div></article></body>"
+    pages = [(i, f"http://a.org/story?from={i}", body, 1) for i in range(30)]
+    found = html_text.main_texts(spark.createDataFrame(pages, PAGES).repartition(3)).collect()
+    assert [r.text for r in found] == ["Title\nThe whole story"] * 30
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     long = "<p>é\r\n\r\n</p>" * 300
     pages = [(5, "http://a/5", long, 0), (3, "http://a/3\nx", long, 0), (3, "http://a/3", long, 0), (9, None, long, 0), (None, "u", long, 0)]
