@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from restweave.llm.tables import small_batches
+from restweave.llm.tables import small_batches, written
 from restweave.llm.url_filter import url_host
 
-#: A template is on at least so many pages of its host, and so large a share
-#: of them.  The share also bounds how many templates one host can have.
-PAGES, SHARE = 20, 0.05
-BROADCAST_HOSTS = 100_000
+#: A template is on at least so many different pages of its host, however many
+#: pages the host has.
+PAGES = 20
+#: Rows of a table that is sent to all executors instead of being shuffled.
+BROADCAST_ROWS = 200_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
@@ -133,38 +134,39 @@ class Page:
         """Hash of all text, equal for copies of a page."""
         return xxh64_intdigest("\n".join(self.blocks)) - (1 << 63)
 
-    def text(self, templates: set[int]) -> str:
+    def shown(self) -> list[str]:
+        """The blocks, emptied outside the article where the page has one."""
         keep = [not self.main] * len(self.blocks)
         for first, last in self.main:
             keep[first:last] = [True] * (last - first)
-        for box, first, last in self.boxes:
-            if box in templates:
-                keep[first:last] = [False] * (last - first)
-        return "\n".join(b for b, kept in zip(self.blocks, keep) if kept)
-
-
-def site_templates(pages: DataFrame, least: int = PAGES, share: float = SHARE) -> DataFrame:
-    """``host`` and ``templates``, the hashes of subtrees that recur there.
-    ``pages`` has ``host`` and ``html``."""
-
-    def boxes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pages = [(host, Page(html)) for host, html in zip(batch["host"], batch["html"])]
-            rows = [(host, page.content(), box) for host, page in pages for box in {0, *(b for b, *_ in page.boxes)}]
-            yield pd.DataFrame(rows, columns=["host", "content", "box"])
-
-    # Every page also counts once under 0, which gives the pages per host.
-    counts = pages.select("host", "html").mapInPandas(boxes, "host string, content long, box long").distinct().groupBy("host", "box").count()
-    of_host = counts.groupBy("host").agg(
-        F.max(F.when(F.col("box") == 0, F.col("count"))).alias("pages"),
-        F.collect_list(F.when((F.col("box") != 0) & (F.col("count") >= least), F.struct("box", "count"))).alias("often"),
-    )
-    return of_host.select(
-        "host", F.transform(F.filter("often", lambda b: b["count"] >= F.col("pages") * share), lambda b: b["box"]).alias("templates")
-    ).filter(F.size("templates") > 0)
+        return [b if kept else "" for b, kept in zip(self.blocks, keep)]
+
+    def text(self, templates: set[int]) -> str:
+        return remaining(self.shown(), [(first, last) for box, first, last in self.boxes if box in templates])
+
+
+def remaining(blocks: list[str], cuts: list[tuple[int, int]]) -> str:
+    """The text of ``blocks`` without those from first to last of each cut."""
+    blocks = list(blocks)
+    for first, last in cuts:
+        blocks[first:last] = [""] * (last - first)
+    return "\n".join(filter(None, blocks))
+
 
+def site_templates(boxes: DataFrame, least: int = PAGES) -> DataFrame:
+    """``host`` and ``box`` of each subtree that recurs there.  ``boxes`` has
+    ``host``, ``content`` (of the page) and ``box``."""
+    pages = boxes.select("host", "content", "box").distinct().groupBy("host", "box").count()
+    return pages.filter(F.col("count") >= least).select("host", "box")
 
-def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", least: int = PAGES, share: float = SHARE) -> DataFrame:
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, and broadcast in joins if it is small."""
+    df = written(df, name)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", least: int = PAGES) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url`` and ``text``, the
     blocks of main text joined by line feeds.
 
@@ -172,18 +174,28 @@ def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
     space.  A null or empty page, or one of boilerplate alone, has an empty
     text.  Pages without a host share the empty host."""
     small_batches(pages.sparkSession)
-    source = pages.select(
-        F.col(f"`{page_id}`").alias("page_id"),
-        F.col(f"`{url}`").alias("url"),
-        url_host(F.col(f"`{url}`")).alias("host"),
-        F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html"),
-    )
-    templates = site_templates(source, least, share)
-    if templates.count() <= BROADCAST_HOSTS:
-        templates = F.broadcast(templates)
 
-    @F.pandas_udf("string")
-    def extracted(html: pd.Series, templates: pd.Series) -> pd.Series:
-        return pd.Series([Page(h).text(set() if t is None else set(t)) for h, t in zip(html, templates)], dtype="object")
+    @F.pandas_udf("content long, blocks array<string>, boxes array<array<long>>")
+    def parsed(html: pd.Series) -> pd.DataFrame:
+        found = [Page(h) for h in html]
+        return pd.DataFrame({"content": [p.content() for p in found], "blocks": [p.shown() for p in found], "boxes": [[list(b) for b in p.boxes] for p in found]})
 
-    return source.join(templates, "host", "left").select("page_id", "url", extracted("html", "templates").alias("text"))
+    @F.pandas_udf("string")
+    def text(blocks: pd.Series, cuts: pd.Series) -> pd.Series:
+        return pd.Series([remaining(b, [] if c is None else c) for b, c in zip(blocks, cuts)], dtype="object")
+
+    # Written, so that pages are parsed once and keep their row numbers.
+    source = written(
+        pages.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(f"`{page_id}`").alias("page_id"),
+            F.col(f"`{url}`").alias("url"),
+            url_host(F.col(f"`{url}`")).alias("host"),
+            parsed(F.coalesce(F.col(f"`{html}`"), F.lit(""))).alias("page"),
+        ),
+        "parsed_pages",
+    )
+    boxes = source.select("row", "host", "page.content", F.explode("page.boxes").alias("at")).withColumn("box", F.col("at")[0])
+    found = boxes.join(_kept(site_templates(boxes, least), "templates"), ["host", "box"])
+    cuts = found.groupBy("row").agg(F.collect_list(F.slice("at", 2, 2)).alias("cuts"))
+    return source.join(_kept(cuts, "cuts"), "row", "left").select("page_id", "url", text("page.blocks", "cuts").alias("text"))

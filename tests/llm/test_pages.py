@@ -55,6 +55,13 @@ def test_templates_of_a_site_are_removed(spark):
     assert html_text.main_texts(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_a_template_of_few_pages_of_a_large_site_is_removed(spark):
+    box = "<div><p>Notice of one section</p></div>"
+    pages = [(i, f"http://a.org/{i}", f"<body>{box if i < 25 else ''}<p>Story {i}</p></body>", 1) for i in range(1000)]
+    found = html_text.main_texts(spark.createDataFrame(pages, PAGES).repartition(3)).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(1000)}
+
+
 def test_copies_of_a_page_make_no_template(spark):
     body = "<body><article><h1>Title</h1><div><p>The whole story</p></div></article></body>"
     pages = [(i, f"http://a.org/story?from={i}", body, 1) for i in range(30)]
