@@ -1,45 +1,91 @@
 """Document fingerprints: a homomorphic hash of a text's lines.
 
 Every line is hashed to a wide vector, and the vectors of a text are summed
-modulo 2^16 in each of ``LANES`` lanes.  The sum does not depend on the order
-of lines, and a line is inserted or deleted by adding or subtracting its
-vector.  Lanes differ in density: a line fills all lanes of level 0, half of
-those of level 1, a quarter of those of level 2 and so on.  Level 0 decides
-equality; the lanes in which two fingerprints agree tell how many lines the
-texts do not share, since each such line spoils the lanes that it fills.
+modulo 2^16 in each lane.  The sum does not depend on the order of lines, and a
+line is inserted or deleted by adding or subtracting its vector.  A line fills
+all of the first ``FULL`` lanes, which decide equality.  The others tell how
+much two texts share: a line is cut into pieces, and each piece
+fills one lane, on level 0 with probability 1/2, on level 1 with 1/4 and so on.
+Pieces that only one text has spoil the lanes that they fill; the more there
+are, the thinner the levels that they reach.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restweave.operators.ranking import global_row_number
 
-LANES, LEVELS = 128, 8
+FULL = 16
+#: Lanes on each level, and levels: enough for more pieces than a string holds.
+SLOTS, LEVELS = 16, 24
 MOD = (1 << 16) - 1
+#: A line is one piece.
+PIECE = r"(?s).+"
 
 
 def line_hashes(text: Column) -> Column:
-    """One 64-bit hash per line that is not empty."""
-    return F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), ""), lambda line: F.xxhash64(line))
+    """For each line that is not empty, its 64-bit hash as ``line`` and those
+    of its pieces as ``pieces``."""
+
+    def hashed(line: Column) -> Column:
+        pieces = F.transform(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
+        return F.struct(F.xxhash64(line).alias("line"), pieces.alias("pieces"))
+
+    return F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), ""), hashed)
+
+
+def n_pieces(hashes: Column) -> Column:
+    """Number of different pieces."""
+    return F.size(F.array_distinct(F.flatten(hashes["pieces"])))
+
+
+def _lane_and_value(piece: Column) -> Column:
+    """The lane that a piece fills, times 2^16, plus what it adds there."""
+    low = piece.bitwiseAND(F.lit((1 << LEVELS - 1) - 1)).bitwiseOR(F.lit(1 << LEVELS - 1))
+    level = F.bit_count(F.bitwise_not(low).bitwiseAND(low - 1)).cast("long")
+    slot = F.shiftrightunsigned(piece, 32).bitwiseAND(F.lit(SLOTS - 1))
+    return (level * SLOTS + slot) * (MOD + 1) + F.shiftrightunsigned(piece, 48)
+
+
+def _summed(values: Column) -> Column:
+    """Sums of the values of each lane, as a map; one pass in order of lanes."""
+    none = F.struct(F.array().cast("array<bigint>").alias("done"), F.lit(-1).cast("long").alias("last"))
+
+    def lane(value: Column) -> Column:
+        return F.shiftright(value, 16)
+
+    def added(sums: Column, value: Column) -> Column:
+        same = lane(sums["last"]) == lane(value)
+        total = lane(value) * (MOD + 1) + (sums["last"] + value).bitwiseAND(F.lit(MOD))
+        return F.struct(
+            F.when(same, sums["done"]).otherwise(F.array_append(sums["done"], sums["last"])).alias("done"),
+            F.when(same, total).otherwise(value).alias("last"),
+        )
+
+    sums = F.aggregate(F.sort_array(values), none, added, lambda s: F.array_append(s["done"], s["last"]))
+    # The first entry stands for no lane; it is there once, or alone.
+    sums = F.array_distinct(sums)
+    return F.map_from_arrays(F.transform(sums, lambda s: lane(s).cast("int")), F.transform(sums, lambda s: s.bitwiseAND(F.lit(MOD)).cast("int")))
 
 
 def lanes(hashes: Column) -> Column:
     """The summed vectors of the lines with these hashes."""
-    zero = F.array_repeat(F.lit(0).cast("long"), LANES)
-
-    def added(sums: Column, line: Column) -> Column:
-        def lane(total: Column, i: Column) -> Column:
-            h = F.xxhash64(line, i)
-            thin = F.call_function("shiftleft", F.lit(1), F.pmod(i, F.lit(LEVELS))) - 1
-            return total + F.when(h.bitwiseAND(thin) == 0, F.shiftrightunsigned(h, 48)).otherwise(F.lit(0))
 
-        return F.transform(sums, lane)
+    def full(i: Column) -> Column:
+        total = F.aggregate(hashes["line"], F.lit(0).cast("long"), lambda s, line: s + F.shiftrightunsigned(F.xxhash64(line, i), 48))
+        return total.bitwiseAND(F.lit(MOD)).cast("int")
 
-    return F.transform(F.aggregate(hashes, zero, added), lambda s: s.bitwiseAND(F.lit(MOD)).cast("int"))
+    pieces = F.transform(F.flatten(hashes["pieces"]), _lane_and_value)
+    # In an array of one, so that the sums are made once and not for each lane.
+    thin = F.transform(
+        F.array(_summed(pieces)),
+        lambda sums: F.transform(F.sequence(F.lit(0), F.lit(SLOTS * LEVELS - 1)), lambda i: F.coalesce(F.try_element_at(sums, i), F.lit(0))),
+    )
+    return F.concat(F.transform(F.sequence(F.lit(0), F.lit(FULL - 1)), full), thin[0])
 
 
 def as_text(vector: Column) -> Column:
@@ -47,19 +93,35 @@ def as_text(vector: Column) -> Column:
     return F.lower(F.array_join(F.transform(vector, lambda v: F.lpad(F.hex(v), 4, "0")), ""))
 
 
-def likeness(a: Column, b: Column, lines_a: Column, lines_b: Column) -> Column:
-    """Estimated share of common lines, 0 to 1 (1 only for equal vectors).
+def _pieces_apart() -> list[float]:
+    """How many different pieces spoil 0, 1, 2 ... lanes on average."""
+
+    def spoilt(n: float) -> float:
+        return sum(-SLOTS * math.expm1(-n / SLOTS / 2 ** min(level + 1, LEVELS - 1)) for level in range(LEVELS))
+
+    found = [0.0]
+    for lanes_spoilt in range(1, SLOTS * LEVELS + 1):
+        low, high = found[-1], 2.0 ** (LEVELS + 8)
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if spoilt(middle) < lanes_spoilt else (low, middle)
+        found.append(high)
+    return found
+
+
+APART = _pieces_apart()
+
+
+def likeness(a: Column, b: Column, pieces_a: Column, pieces_b: Column) -> Column:
+    """Estimated share of both texts' pieces that are common, 0 to 1 (1 only
+    for equal vectors): 0.5 if half of each text stands in the other.
 
-    With d lines that only one text has, a lane of level l agrees with
-    probability (1 - 2^-l)^d, so the mean agreement over the levels falls by
-    1/``LEVELS`` whenever d doubles.  Comparing it with the agreement that two
-    texts of these sizes without a common line would have gives d as a share
-    of all lines, and from it the common share."""
-    equal = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / LANES
-    lines = (lines_a + lines_b).cast("double")
-    apart = reduce(lambda s, level: s + F.pow(F.lit(1 - 2.0**-level), lines), range(1, LEVELS), F.lit(0.0)) / LEVELS
-    alone = F.pow(F.lit(2.0), (apart - equal) * LEVELS)
-    return F.when(equal == 1, 1.0).otherwise(F.greatest(F.lit(0.0), (1 - alone) / (1 + alone)))
+    The number of lanes in which the vectors differ tells how many pieces only
+    one text has."""
+    spoilt = F.aggregate(F.zip_with(a, b, lambda x, y: (x != y).cast("int")), F.lit(0), lambda s, x: s + x)
+    full = F.aggregate(F.zip_with(F.slice(a, 1, FULL), F.slice(b, 1, FULL), lambda x, y: (x != y).cast("int")), F.lit(0), lambda s, x: s + x)
+    apart = F.greatest(F.element_at(F.array(*map(F.lit, APART)), spoilt - full + 1), F.lit(1.0))
+    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / F.greatest(pieces_a + pieces_b, F.lit(1))))
 
 
 def next_of(docs: DataFrame) -> DataFrame:
@@ -101,7 +163,7 @@ def compared_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             "receiver",
             F.col("receiver_id").alias("doc_id"),
             F.col("text").substr(F.lit(1), F.col("wanted").cast("int")).alias("head"),
-            F.size("hashes").alias("next_lines"),
+            n_pieces(F.col("hashes")).alias("next_pieces"),
             lanes(F.col("hashes")).alias("next_vector"),
             F.xxhash64("text").alias("_pick"),
         )
@@ -112,17 +174,17 @@ def compared_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("head").substr(F.lit(1), half))
     return (
         texts.join(heads, F.col("key") == F.col("receiver"))
-        .select("doc_id", "next_vector", "next_lines", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), line_hashes(F.col("text")).alias("own"))
-        .select("*", F.size("own").alias("lines"), lanes(F.col("own")).alias("vector"))
+        .select("doc_id", "next_vector", "next_pieces", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), line_hashes(F.col("text")).alias("own"))
+        .select("*", n_pieces(F.col("own")).alias("pieces"), lanes(F.col("own")).alias("vector"))
         .select("*", F.sha2("edited", 256).alias("edited_sha256"), line_hashes(F.col("edited")).alias("hashes"))
-        .select("*", F.size("hashes").alias("edited_lines"), lanes(F.col("hashes")).alias("edited_vector"))
+        .select("*", n_pieces(F.col("hashes")).alias("edited_pieces"), lanes(F.col("hashes")).alias("edited_vector"))
         .select(
             "doc_id",
             "n_chars",
             "edited_sha256",
             as_text(F.col("vector")).alias("fingerprint"),
             as_text(F.col("edited_vector")).alias("edited_fingerprint"),
-            likeness(F.col("vector"), F.col("edited_vector"), F.col("lines"), F.col("edited_lines")).alias("near_edited"),
-            likeness(F.col("vector"), F.col("next_vector"), F.col("lines"), F.col("next_lines")).alias("near_next"),
+            likeness(F.col("vector"), F.col("edited_vector"), F.col("pieces"), F.col("edited_pieces")).alias("near_edited"),
+            likeness(F.col("vector"), F.col("next_vector"), F.col("pieces"), F.col("next_pieces")).alias("near_next"),
         )
     )
