@@ -4,7 +4,7 @@ Every line is hashed to a wide vector, and the vectors of a text are summed
 modulo 2^16 in each lane.  The sum does not depend on the order of lines, and a
 line is inserted or deleted by adding or subtracting its vector.  A line fills
 all of the first ``FULL`` lanes, which decide equality.  The others tell how
-much two texts share: a line is cut into pieces, and each piece
+much two texts share: a line is cut into pieces of a few words, and each piece
 fills one lane, on level 0 with probability 1/2, on level 1 with 1/4 and so on.
 Pieces that only one text has spoil the lanes that they fill; the more there
 are, the thinner the levels that they reach.
@@ -23,8 +23,10 @@ FULL = 16
 #: Lanes on each level, and levels: enough for more pieces than a string holds.
 SLOTS, LEVELS = 16, 24
 MOD = (1 << 16) - 1
-#: A line is one piece.
-PIECE = r"(?s).+"
+#: Pieces end behind words that end so, wherever they stand in the line, so an
+#: edit changes only the pieces around it.  Where no word does, 64 characters
+#: are a piece.
+PIECE = r"(?s).{0,62}?[st.!?;:,]\s+|.{1,64}"
 
 
 def line_hashes(text: Column) -> Column:
