@@ -37,14 +37,15 @@ WORD = r"[^\p{L}\p{N}]+"
 
 #: Words by their part in a clause, in English, German, French and Spanish.
 TARGETS = frozenset("you your yours u he she they them him her du dich dir ihr euch sie er tu te toi vous il elle ils tú usted ustedes él ella ellos".split())
-NEGATIONS = frozenset("not no never isn't aren't wasn't don't without nicht kein keine keinen nie ohne ne pas jamais sans nunca jamás sin".split())
+NEGATIONS = frozenset("not no never isn aren wasn don without nicht kein keine keinen nie ohne ne pas jamais sans nunca jamás sin".split())
 REPORTS = frozenset("said says wrote writes called quoted quote alleged sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó".split())
 THREATS = frozenset("kill hurt beat destroy shoot stab umbringen töten schlagen tuer frapper matar golpear".split())
 TARGETED, NEGATED, REPORTED = 1.25, 0.6, 0.6
 #: Words over which a negation reaches.
 REACH = 3
 
-TOKEN = re.compile(r"[\w']+")
+#: Words as in ``WORD``, so that l'idiot and _idiot_ hold the word idiot.
+TOKEN = re.compile(r"[^\W_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 

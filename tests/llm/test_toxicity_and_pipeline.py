@@ -63,6 +63,13 @@ def test_surroundings_change_the_weight_of_a_clause(lexicon):
     assert grammar.score("xzorgface") == grammar.score("") == grammar.score("calm " * 100_000) < 0.5
 
 
+def test_insults_are_found_after_apostrophes_and_in_quotes():
+    grammar = toxicity.Grammar(toxicity.Lexicon({"zorgface": 5.0}, {}, -2.0))
+    plain = grammar.score("a zorgface")
+    assert [grammar.score(t) for t in ("l'zorgface", "'zorgface'", "_zorgface_")] == [plain] * 3
+    assert plain > grammar.score("this isn't zorgface") > grammar.score("")
+
+
 def test_odd_rows_have_a_score(spark, lexicon):
     docs = documents(spark)
     scores = [r[0] for r in docs.select(toxicity.toxicity(docs, F.col("text"), lexicon)).collect()]
