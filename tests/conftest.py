@@ -14,12 +14,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
 )
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -7,7 +7,7 @@ import os
 
 import pandas as pd
 import pytest
-from conftest import data_dir
+from landed import data_dir
 from pyspark.sql import functions as F
 
 from restweave.plans import entities, requests

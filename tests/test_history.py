@@ -5,7 +5,7 @@ keeps a whole group in one task but states the intended answer directly.
 """
 
 import pytest
-from conftest import data_dir
+from landed import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

@@ -2,7 +2,7 @@
 
 import re
 
-from conftest import data_dir
+from landed import data_dir
 
 from restweave.operators import requests as Q
 from restweave.plans import ingest, requests

@@ -5,7 +5,7 @@ import json
 import os
 
 import pytest
-from conftest import data_dir
+from landed import data_dir
 from pyspark.sql import functions as F
 
 from restweave.operators import specs

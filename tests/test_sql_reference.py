@@ -5,7 +5,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import data_dir
+from landed import data_dir
 
 from restweave.operators import specs
 from restweave.plans import keys, requests, sql
