@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables.
 
 Each function takes ``(spark, folder)``; ``folder`` holds ``documents``,
-``pages``, ``benchmark`` and ``labels`` as Parquet.
+``pages``, ``embeddings``, ``benchmark`` and ``labels`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restweave.llm import decontaminate, fingerprint, html_text, packing, sharding, simhash, token_count, toxicity, url_filter, warc
+from restweave.llm import (
+    centroids,
+    decontaminate,
+    fingerprint,
+    html_text,
+    packing,
+    sharding,
+    simhash,
+    token_count,
+    toxicity,
+    url_filter,
+    vector_codes,
+    warc,
+)
 from restweave.llm.tables import read
 from restweave.session import scratch_path
 
@@ -27,6 +40,9 @@ PIECE_MODEL, BYTE_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
 TOKEN_LIMIT, SEQUENCE_LENGTH = 4096, 1024
 SHARDS, ROW_OVERHEAD = 40, 16
 TOXIC_FROM = 0.7
+DIMENSIONS = 64
+CLUSTERS, CLUSTER_ROUNDS = 16, 3
+CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS = 4, 256, 4
 
 
 def model_file(name: str) -> str:
@@ -112,3 +128,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector and how tight the clusters are."""
+    return centroids.clustered(read(spark, folder, "embeddings"), CLUSTERS, CLUSTER_ROUNDS, DIMENSIONS)
+
+
+def short_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for each vector and what it loses."""
+    return vector_codes.coded(read(spark, folder, "embeddings"), DIMENSIONS, CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS)
