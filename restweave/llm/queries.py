@@ -17,6 +17,7 @@ from restweave.llm import (
     fingerprint,
     html_text,
     packing,
+    quality,
     sharding,
     simhash,
     token_count,
@@ -40,6 +41,7 @@ PIECE_MODEL, BYTE_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
 TOKEN_LIMIT, SEQUENCE_LENGTH = 4096, 1024
 SHARDS, ROW_OVERHEAD = 40, 16
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 DIMENSIONS = 64
 CLUSTERS, CLUSTER_ROUNDS = 16, 3
 CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS = 4, 256, 4
@@ -138,3 +140,13 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def short_codes(spark: SparkSession, folder: str) -> DataFrame:
     """A code of four bytes for each vector and what it loses."""
     return vector_codes.coded(read(spark, folder, "embeddings"), DIMENSIONS, CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document.  Labels of one document in five are kept for
+    judging, never for learning."""
+    docs, doc_id = read(spark, folder, "documents"), F.col("doc_id")
+    apart = F.crc32(doc_id.cast("string")) % 5 == 0
+    classifier = quality.learned(docs, read(spark, folder, "labels").filter(~apart))
+    scored = docs.select("doc_id", apart.alias("held_out"), quality.quality(docs, F.col("text"), classifier).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
