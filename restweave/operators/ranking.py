@@ -15,32 +15,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "_row") -> DataFrame:
-    """Adds ``out``: 1-based position of each row in the global ``order``
-    (which must be total for the numbering to be repeatable).
+def _sorted_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` in the global ``order``, each row with its partition ``_pid`` and a
+    number ``_mid`` that grows along it.
 
-    One range-partitioned sort tags every row with its partition and its
-    place inside the partition; the tagged rows are checkpointed to the
-    shared checkpoint folder, so the per-partition counts and the numbering
-    read the same partitioning and a lost executor does not re-sort.  The
-    offsets table has one row per partition."""
+    The rows are checkpointed to the shared checkpoint folder, so all that is
+    computed from them sees the same partitions and a lost executor does not
+    sort again."""
     from restweave.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    names = df.columns
-    tagged = (
-        df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint(eager=True)
-    )
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    return tagged.checkpoint(eager=True)
+
+
+def _offsets(tagged: DataFrame, amount: Column) -> DataFrame:
+    """``_off`` for each ``_pid``: the summed ``amount`` of all partitions before
+    it.  One row per partition."""
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    sizes = tagged.groupBy("_pid").agg(amount.alias("_n"))
+    return sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "_row") -> DataFrame:
+    """Adds ``out``: 1-based position of each row in the global ``order``
+    (which must be total for the numbering to be repeatable)."""
+    tagged = _sorted_once(df, order)
     # monotonically_increasing_id is the partition id in the upper 31 bits
     # and the row's place in the partition in the lower 33.
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), "_pid").select(
-        *[F.col(f"`{n}`") for n in names], (F.col("_off") + local + 1).alias(out)
+    return tagged.join(F.broadcast(_offsets(tagged, F.count(F.lit(1)))), "_pid").select(
+        *[F.col(f"`{n}`") for n in df.columns], (F.col("_off") + local + 1).alias(out)
+    )
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Adds ``out``: ``value`` summed over all rows up to and including this one
+    in the global ``order`` (which must be total).
+
+    Each partition of the sorted table is summed on its own, on top of the sums
+    of the partitions before it."""
+    tagged = _sorted_once(df, order)
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.select("*", F.sum(F.col(f"`{value}`")).over(within).alias("_local"))
+    return summed.join(F.broadcast(_offsets(tagged, F.sum(F.col(f"`{value}`")))), "_pid").select(
+        *[F.col(f"`{n}`") for n in df.columns], (F.col("_off") + F.col("_local")).alias(out)
     )
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from restweave.sources.fetch import EMPTY_STATUSES, answers, has_records
+from restweave.sources.fetch import EMPTY_STATUSES, answers, find_last_page
 from restweave.sources.http import Pacer, Policy, RequestsTransport, send
 
 RESPONSE_SCHEMA = T.StructType(
@@ -158,38 +158,20 @@ class RestReader(DataSourceReader):
             chunks = _chunks(s.keys, s.chunk_size, s.max_partitions)
             return [RangePartition(chunk, None, None) for chunk in chunks] or [RangePartition([], None, None)]
         if s.strategy == "page":
-            last = s.max_pages + s.start_page - 1 if s.max_pages else self._probe_last_page()
-            pages = list(range(s.start_page, last + 1))
-            # An empty listing is a range without pages: no partition at all
-            # would make Spark read the source once without one.
-            return [RangePartition(None, c[0], c[-1]) for c in _chunks(pages, s.chunk_size, s.max_partitions)] or [RangePartition(None, 1, 0)]
+            last, failed = (s.start_page + s.max_pages - 1, []) if s.max_pages is not None else self._find_pages()
+            ranges = _chunks(range(s.start_page, last + 1), s.chunk_size, s.max_partitions)
+            # Failed pages are asked again, by tasks that report them.  An empty
+            # listing is a range without pages: no partition at all would make
+            # Spark read the source once without one.
+            ranges += [range(page, page + 1) for page in failed]
+            return [RangePartition(None, r[0], r[-1]) for r in ranges] or [RangePartition(None, 1, 0)]
         return [RangePartition(None, None, None)]
 
-    def _probe_last_page(self) -> int:
-        """Last page with records, probing with the real request policy:
-        double the page number until a page is empty, then bisect."""
-        s = self.scan
-        transport, pacer = self._transport(), Pacer(s.policy.throttle)
-
-        def filled(page):
-            answer, _ = send(transport, s.policy, pacer, None, page)
-            if answer.status in EMPTY_STATUSES:
-                return False
-            if answer.status != 200:
-                raise RuntimeError(f"page probe {page} failed with status {answer.status}")
-            return has_records(answer.text, s.json_path)
-
-        if not filled(s.start_page):
-            return s.start_page - 1
-        lo, hi = s.start_page, s.start_page + 1
-        while filled(hi):
-            lo, hi = hi, hi * 2
-            if hi > 1_000_000:
-                raise RuntimeError("page probe found no end; set max_pages")
-        while hi - lo > 1:
-            mid = (lo + hi) // 2
-            lo, hi = (mid, hi) if filled(mid) else (lo, mid)
-        return lo
+    def _find_pages(self) -> tuple[int, list[int]]:
+        """Last page with records, and failed pages beyond it; the same search as
+        in a scan by one task."""
+        s, transport, pacer = self.scan, self._transport(), Pacer(self.scan.policy.throttle)
+        return find_last_page(lambda page: send(transport, s.policy, pacer, None, page), s.start_page, s.json_path)
 
     def read(self, partition):
         import datetime as dt
