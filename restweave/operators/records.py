@@ -17,6 +17,8 @@ from restweave.functions.memo import built
 
 DOC = "_doc"
 ROOT = "_root"
+#: Begins the error of a typed table whose record lacks a required value.
+MISSING_VALUE = "NULL in non-nullable field"
 
 
 def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -133,6 +135,11 @@ def leaf_by_name(leaves: Column, field: str) -> Column:
     )
 
 
+def leaf_by_key(leaves: Column, key: str) -> Column:
+    """The leaf with exactly this key, or NULL: ``a.b`` and ``ab`` differ."""
+    return F.try_element_at(F.filter(leaves, lambda leaf: leaf["key"] == F.lit(key)), F.lit(1))
+
+
 def leaf_by_position(leaves: Column, index: int) -> Column:
     """The ``index``-th leaf (0-based), or NULL for short records."""
     return F.try_element_at(leaves, F.lit(index + 1))
@@ -154,7 +161,7 @@ def typed_fields(
             value = coerce.convert(leaf, type_name)
             if strict:
                 value = F.when(
-                    value.isNull(), F.raise_error(F.lit(f"NULL in non-nullable field {name}"))
+                    value.isNull(), F.raise_error(F.lit(f"{MISSING_VALUE} {name}"))
                 ).otherwise(value)
             return value.alias(name)
 

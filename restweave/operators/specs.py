@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restweave.functions import coerce
+from restweave.functions.json import parse_document
 from restweave.sources.landing import read_table
 
 CONFIG_KEY = "ingest-source-config"
@@ -32,8 +33,7 @@ def parse_job_specs(specs: DataFrame) -> DataFrame:
     ``param``, a ``param_key``.  ``reason`` names the first failed check
     (``bad_json``, ``bad_strategy``, ``missing_param_key``).
     """
-    v = F.try_parse_json(F.col("spec_json"))
-    cfg = F.try_variant_get(v, f"$['{CONFIG_KEY}']", "variant")
+    cfg = F.try_variant_get(parse_document("spec_json"), f"$['{CONFIG_KEY}']", "variant")
     is_obj = F.coalesce(F.schema_of_variant(F.col("_cfg")).startswith("OBJECT"), F.lit(False))
     parsed = specs.withColumn("_cfg", cfg)
     c = F.col("_cfg")
@@ -83,7 +83,7 @@ def parse_schema_docs(docs: DataFrame) -> DataFrame:
     """One row per declared field, in order: ``schema_id, ordinal, name,
     declared, type, nullable``.  Type names are matched case-insensitively;
     unknown names mean string; a missing ``nullable`` means true."""
-    fields = F.try_variant_get(F.try_parse_json(F.col("schema_json")), "$.fields", "array<variant>")
+    fields = F.try_variant_get(parse_document("schema_json"), "$.fields", "array<variant>")
     exploded = docs.select("schema_id", F.posexplode(fields).alias("_i", "_f"))
     f = F.col("_f")
     declared = _get(f, "$.type")

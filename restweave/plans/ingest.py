@@ -117,10 +117,9 @@ def ingest_service_status(spark: SparkSession, folder: str, out: str | None = No
     columns inferred from the flattened keys of the earliest good response."""
     from restweave.plans.schema_inference import probe_field_names
 
-    names = probe_field_names(spark, folder, 6)
+    names = probe_field_names(spark, folder, 6)[6]
     recs = spec_records(spark, folder, 6)
-    leaves = F.col("leaves")
-    bound = [(n, "string", True, R.leaf_by_name(leaves, n)) for n in names]
+    bound = [(n, "string", True, R.leaf_by_key(F.col("leaves"), n)) for n in names]
     return kept(spark, folder, 6, R.typed_select(recs, ["run_id", "requested_at"], bound), out)
 
 
@@ -133,9 +132,9 @@ def ingest_spec(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
         return typed_table(spark, folder, spec_id, keys)
     from restweave.plans.schema_inference import probe_field_names
 
-    names = probe_field_names(spark, folder, spec_id)
+    names = probe_field_names(spark, folder, spec_id)[spec_id]
     recs = spec_records(spark, folder, spec_id)
-    bound = [(n, "string", True, R.leaf_by_name(F.col("leaves"), n)) for n in names]
+    bound = [(n, "string", True, R.leaf_by_key(F.col("leaves"), n)) for n in names]
     return R.typed_select(recs, keys, bound)
 
 

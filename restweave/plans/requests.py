@@ -127,12 +127,12 @@ def failed_requests(spark: SparkSession, folder: str, where: Column | None = Non
     )
 
 
-def failed_requests_of(spark: SparkSession, folder: str, spec_id: int) -> DataFrame:
-    """Failed requests of one spec, with secret parameter values in the
+def failed_requests_of(spark: SparkSession, folder: str, *spec_ids: int) -> DataFrame:
+    """Failed requests of the given specs, or of all, with secret parameter values in the
     request URL replaced by ``***`` so the table can be shared."""
     from restweave.plans.audit import redact_url
 
-    failed = failed_requests(spark, folder, F.col("spec_id") == spec_id)
+    failed = failed_requests(spark, folder, F.col("spec_id").isin([*spec_ids]) if spec_ids else None)
     return failed.withColumn("request_url", redact_url(F.col("request_url")))
 
 

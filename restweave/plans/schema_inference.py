@@ -22,11 +22,11 @@ def all_spec_records(spark: SparkSession, folder: str, spec_ids=None) -> DataFra
     return R.flatten_records(recs)
 
 
-def infer_field_names(spark: SparkSession, folder: str) -> DataFrame:
+def infer_field_names(spark: SparkSession, folder: str, spec_ids=None) -> DataFrame:
     """Per spec, the all-text schema one probe would infer: the flattened
     keys of the first record of the earliest good response holding a record
     (earliest by ``requested_at``, ties by smaller ``response_id``)."""
-    recs = all_spec_records(spark, folder).where(F.col("position") == 1)
+    recs = all_spec_records(spark, folder, spec_ids).where(F.col("position") == 1)
     first = recs.groupBy("spec_id").agg(
         F.min_by(F.col("leaves"), F.struct("requested_at", "response_id")).alias("leaves")
     )
@@ -41,16 +41,13 @@ def infer_field_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def probe_field_names(spark: SparkSession, folder: str, spec_id: int) -> list[str]:
-    """Field names inferred for one spec (one record's keys, collected)."""
-    rows = (
-        infer_field_names(spark, folder)
-        .where(F.col("spec_id") == spec_id)
-        .orderBy("ordinal")
-        .select("name")
-        .collect()
-    )
-    return [r.name for r in rows]
+def probe_field_names(spark: SparkSession, folder: str, *spec_ids: int) -> dict[int, list[str]]:
+    """Field names inferred for each of the specs: one record's keys a spec."""
+    names: dict[int, list[str]] = {i: [] for i in spec_ids}
+    if spec_ids:
+        for r in infer_field_names(spark, folder, spec_ids).orderBy("ordinal").collect():
+            names[r.spec_id].append(r.name)
+    return names
 
 
 SAMPLE_SIZE = 100

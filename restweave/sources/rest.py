@@ -278,7 +278,7 @@ def read_rest(spark: SparkSession, schema: T.StructType | None = None, bind: str
         fields = [(f.name, f.dataType.typeName(), f.nullable) for f in schema.fields]
     leaves = F.col("leaves")
     if schema is None:  # inferred columns are exact keys: a.b and ab differ
-        bound = [(n, t, nl, _leaf_of(leaves, n)) for n, t, nl in fields]
+        bound = [(n, t, nl, R.leaf_by_key(leaves, n)) for n, t, nl in fields]
     elif bind == "position":
         bound = [(n, t, nl, R.leaf_by_position(leaves, i)) for i, (n, t, nl) in enumerate(fields)]
     else:
@@ -286,10 +286,6 @@ def read_rest(spark: SparkSession, schema: T.StructType | None = None, bind: str
     return R.typed_select(recs, [], [(n, coerce.declared_type_py(t), nl, leaf) for n, t, nl, leaf in bound])
 
 
-def _leaf_of(leaves: Column, key: str) -> Column:
-    return F.try_element_at(F.filter(leaves, lambda leaf: leaf["key"] == F.lit(key)), F.lit(1))
-
-
 def _probe(options: dict) -> dict:
     """Options that send only the first request of a read."""
     first = {k: v for k, v in options.items() if k != "partitioning_strategy"} | {"max_pages": 1}
