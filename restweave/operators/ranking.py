@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from restweave.session import checkpointed
+
 
 def _sorted_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``df`` in the global ``order``, each row with its partition ``_pid`` and a
@@ -22,11 +24,7 @@ def _sorted_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     The rows are checkpointed to the shared checkpoint folder, so all that is
     computed from them sees the same partitions and a lost executor does not
     sort again."""
-    from restweave.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    return tagged.checkpoint(eager=True)
+    return checkpointed(df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
 
 
 def _offsets(tagged: DataFrame, amount: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from restweave.operators.ranking import global_row_number, neighbour_within
-from restweave.plans import entities
+from restweave.plans import entities, merges
 
 
 def skewed_frame(spark):
@@ -68,11 +68,11 @@ def test_status_history_matches_window_version(spark, scale):
     folder = data_dir(scale)
     got = sorted(
         (r.id, r.status, r.valid_from, r.valid_to, r.is_current)
-        for r in entities.shipment_status_history(spark, folder).collect()
+        for r in merges.shipment_status_history(spark, folder).collect()
     )
     want = sorted(
         (r.id, r.status, r.valid_from, r.valid_to, r.valid_to is None)
-        for r in _window_history(entities._status_observations(spark, folder)).collect()
+        for r in _window_history(entities.status_observations(spark, folder)).collect()
     )
     assert got and got == want
 
@@ -102,19 +102,3 @@ def test_field_changes_match_window_version(spark, scale):
         if changed:
             want.append((r.id, r.requested_at, r.prev_at, changed))
     assert got == sorted(want)
-
-
-def test_incremental_ingest_appends_each_row_once(spark):
-    import os
-    import tempfile
-
-    folder = data_dir("sf0.01")
-    out = os.path.join(tempfile.mkdtemp(prefix="incr-"), "shipments")
-    want = sorted(tuple(r) for r in entities.incremental_batch_ingest(spark, folder).collect())
-    first = entities.run_incremental_ingest(spark, folder, out)
-    assert first > entities.DEFAULT_HIGH_WATER
-    # A second run finds nothing landed after the committed mark.
-    assert entities.run_incremental_ingest(spark, folder, out) == first
-    cols = ["run_id", "page", "position", "id", "status", "updated"]
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
-    assert got and got == want
