@@ -173,21 +173,25 @@ def auth_failures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resume_after_stop(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Requests a restart after a stop at ``cutoff`` must fetch again: those
-    without a good response landed at or before the cutoff."""
+def resume_after_stop(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None, ledger: str | None = None) -> DataFrame:
+    """Requests that a restart after a stop at ``cutoff`` must fetch again: those
+    without a good response landed at or before the cutoff, with the attempts
+    made until then.
+
+    The completed requests are written to ``ledger`` (a new folder), a checkpoint
+    that later restarts can read without judging any body again."""
     cutoff = cutoff or dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
-    c = F.lit(cutoff).cast("timestamp")
-    a = judged_attempts(spark, folder)
-    landed = F.col("landed_at") <= c
-    per_request = a.groupBy(*Q.REQUEST).agg(
+    landed = F.col("landed_at") <= F.lit(cutoff).cast("timestamp")
+    per_request = judged_attempts(spark, folder).groupBy(*Q.REQUEST).agg(
         F.any_value("spec_id").alias("spec_id"),
         F.any_value("request_key").alias("request_key"),
         F.any_value("page").alias("page"),
         F.count(F.when(landed, 1)).alias("landed_attempts"),
-        F.max(F.col("good") & landed).alias("_done"),
+        F.max(F.col("good") & landed).alias("completed"),
     )
-    return per_request.where(~F.col("_done")).select(
+    ledger = ledger or scratch_path(spark, "completed-requests")
+    per_request.write.partitionBy("completed").parquet(ledger)
+    return spark.read.schema(per_request.schema).parquet(ledger).where(~F.col("completed")).select(
         "spec_id", "run_id", "request_url", "request_key", "page", "landed_attempts"
     )
 
