@@ -2,14 +2,17 @@
 
 import hashlib
 import io
+import re
 import struct
 import zipfile
 
 import pyarrow as pa
 import pytest
+from landed import data_dir
 from pyspark.sql import functions as F
 
 from restweave.llm import html_text, warc
+from restweave.llm.tables import read
 
 PAGES = "page_id long, url string, html string, host int"
 
@@ -69,6 +72,29 @@ def test_copies_of_a_page_make_no_template(spark):
     assert [r.text for r in found] == ["Title\nThe whole story"] * 30
 
 
+def test_menus_footers_and_notices_go_by_recurrence_alone(spark):
+    """With all rules about names off, what is left is the article."""
+    pages = read(spark, data_dir("sf0.1"), "pages")
+    found = html_text.main_texts(pages, rules=False).collect()
+    articles = {r.page_id: re.search("<article>.*?</article>", r.html, re.S)[0] for r in pages.collect()}
+    right = sum(r.text == html_text.Page(articles[r.page_id]).text(set()) for r in found)
+    assert len(found) == len(articles) and right >= 0.98 * len(found)
+
+
+def test_varying_boxes_of_a_slot_are_removed_and_wrapped_paragraphs_stay(spark):
+    """A third of the notices recurs; every paragraph has a box of its own, and
+    one of these boxes recurs, too."""
+    pages = []
+    for i in range(40):
+        story = "".join(f"<div><p>Part {part} of the long story number {i}</p></div>" for part in range(4))
+        notice = f"<section>News {i if i % 3 else 0}</section>"
+        pages.append((i, f"http://a.org/{i}", f"<body>{notice}{story}<div>{'Thanks' if i < 3 else f'End {i}'}</div></body>", 1))
+    found = html_text.main_texts(spark.createDataFrame(pages, PAGES).repartition(3)).collect()
+    for r in found:
+        parts = [f"Part {part} of the long story number {r.page_id}" for part in range(4)]
+        assert r.text.split("\n") == [*parts, "Thanks" if r.page_id < 3 else f"End {r.page_id}"]
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     long = "<p>é\r\n\r\n</p>" * 300
     pages = [(5, "http://a/5", long, 0), (3, "http://a/3\nx", long, 0), (3, "http://a/3", long, 0), (9, None, long, 0), (None, "u", long, 0)]
