@@ -1,7 +1,8 @@
 """Benchmark decontamination: test items that stand inside documents.
 
 Items and documents are compared by their shingles of five words.  An item
-leaks if a document holds at least ``CONTAINED`` of its distinct shingles.
+leaks if a document holds at least ``CONTAINED`` of its distinct shingles.  An
+item of fewer words is a single shingle of its own length.
 
 Items are partitioned by size.  Each partition has its own MinHash sketch
 length: the smallest shingle hashes of an item, one more than a document may
@@ -35,6 +36,12 @@ def _shingles(tokens: Column, size: int, of) -> Column:
     return F.transform(places, lambda i: of(F.slice(tokens, i, size)))
 
 
+def _all_shingles(tokens: Column, sizes: list[int], of) -> Column:
+    """``of`` each run of tokens of any of the ``sizes``."""
+    found = [_shingles(tokens, size, of) for size in sizes]
+    return found[0] if len(found) == 1 else F.flatten(F.array_compact(F.array(*found)))
+
+
 def benchmark_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -49,15 +56,15 @@ def benchmark_leaks(
     ``item_id``, ``containment`` (share of the item's distinct shingles that
     the document holds).
 
-    Items and documents of fewer words than a shingle, empty and null ones
-    included, match nothing.  Rows that share an id count as one, with the
+    Items without words, empty and null ones included, match nothing.  Rows that share an id count as one, with the
     highest containment; null is an id like any other."""
-    tested = (
-        items.select(F.col(f"`{item_id}`").alias("item_id"), words(F.col(f"`{item_text}`")).alias("w"))
-        .filter(F.size("w") >= size)
-        .select("item_id", F.array_distinct(_shingles(F.col("w"), size, lambda s: F.array_join(s, " "))).alias("shingles"))
-        .distinct()
-    )
+    read = items.select(F.col(f"`{item_id}`").alias("item_id"), words(F.col(f"`{item_text}`")).alias("w")).filter(F.size("w") > 0)
+    # Documents are only cut into short shingles if an item needs them.
+    short = [r.n for r in read.select(F.size("w").alias("n")).filter(F.col("n") < size).distinct().collect()]
+    sizes = [size, *sorted(short)]
+    whole = F.when(F.size("w") < size, F.array(F.array_join("w", " ")))
+    shingles = F.coalesce(whole, F.array_distinct(_shingles(F.col("w"), size, lambda s: F.array_join(s, " "))))
+    tested = read.select("item_id", shingles.alias("shingles")).distinct()
     # Partition k has the items of 2^(k-1) to 2^k - 1 shingles.
     most = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("shingles") + 1))) - 1
     lacking = F.floor(most * (1 - contained) + 1e-9)
@@ -68,11 +75,11 @@ def benchmark_leaks(
 
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     tokens = source.select("doc_id", words(F.col("text")).alias("w"))
-    candidates = tokens.select("doc_id", F.explode(_shingles(F.col("w"), size, lambda s: F.xxhash64(s))).alias("hash")).join(sketches, "hash")
+    candidates = tokens.select("doc_id", F.explode(_all_shingles(F.col("w"), sizes, F.xxhash64)).alias("hash")).join(sketches, "hash")
     found = written(candidates.select(F.col("doc_id").alias("found_in"), F.col("item_id").alias("found")).distinct(), "candidates")
     if found.count() <= BROADCAST_ROWS:  # then no text is shuffled
         found = F.broadcast(found)
-    held = F.array_intersect("shingles", _shingles(F.col("w"), size, lambda s: F.array_join(s, " ")))
+    held = F.array_intersect("shingles", _all_shingles(F.col("w"), sizes, lambda s: F.array_join(s, " ")))
     return (
         source.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")))
         .select("doc_id", "found", words(F.col("text")).alias("w"))

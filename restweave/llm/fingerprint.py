@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from restweave.operators.ranking import global_row_number
 
 FULL = 16
+#: Lanes that one 64-bit hash fills.  The others come from hashes of their own,
+#: so lines are told apart by 256 bits.
+EACH = 4
 #: Lanes on each level, and levels: enough for more pieces than a string holds.
 SLOTS, LEVELS = 16, 24
 MOD = (1 << 16) - 1
@@ -30,12 +33,12 @@ PIECE = r"(?s).{0,62}?[st.!?;:,]\s+|.{1,64}"
 
 
 def line_hashes(text: Column) -> Column:
-    """For each line that is not empty, its 64-bit hash as ``line`` and those
-    of its pieces as ``pieces``."""
+    """For each line that is not empty, its hashes as ``line`` and those of its
+    pieces as ``pieces``."""
 
     def hashed(line: Column) -> Column:
         pieces = F.transform(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
-        return F.struct(F.xxhash64(line).alias("line"), pieces.alias("pieces"))
+        return F.struct(F.array(*[F.xxhash64(F.lit(i), line) for i in range(FULL // EACH)]).alias("line"), pieces.alias("pieces"))
 
     return F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), ""), hashed)
 
@@ -74,11 +77,17 @@ def _summed(values: Column) -> Column:
     return F.map_from_arrays(F.transform(sums, lambda s: lane(s).cast("int")), F.transform(sums, lambda s: s.bitwiseAND(F.lit(MOD)).cast("int")))
 
 
+def _from_bit(value: Column, bit: Column) -> Column:
+    """``value`` without its lowest bits; their number is a column."""
+    return F.call_function("shiftrightunsigned", value, bit)
+
+
 def lanes(hashes: Column) -> Column:
     """The summed vectors of the lines with these hashes."""
 
     def full(i: Column) -> Column:
-        total = F.aggregate(hashes["line"], F.lit(0).cast("long"), lambda s, line: s + F.shiftrightunsigned(F.xxhash64(line, i), 48))
+        which, bits = (i / EACH).cast("int"), (i % EACH * 16).cast("int")
+        total = F.aggregate(hashes["line"], F.lit(0).cast("long"), lambda s, line: s + _from_bit(F.get(line, which), bits).bitwiseAND(F.lit(MOD)))
         return total.bitwiseAND(F.lit(MOD)).cast("int")
 
     pieces = F.transform(F.flatten(hashes["pieces"]), _lane_and_value)
@@ -152,7 +161,7 @@ def compared_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Null is an id like any other, the smallest one."""
     source = docs.select(
         F.col(f"`{doc_id}`").alias("doc_id"),
-        F.coalesce(F.col(f"`{doc_id}`").cast("string"), F.lit("")).alias("key"),
+        F.coalesce(F.concat(F.lit("="), F.col(f"`{doc_id}`").cast("string")), F.lit("")).alias("key"),
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
     )
     # Both joins shuffle the same two columns, so Spark writes the texts once;

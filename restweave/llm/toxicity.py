@@ -1,12 +1,12 @@
 """Toxicity scores from a weighted grammar of clauses.
 
 Labelled documents teach the lexicon: words and word beginnings that occur in
-toxic documents and hardly elsewhere, each weighted by its log odds.  Five
-small transducers read a clause one after the other: insult and threat give a
-word its weight; target, negation and reported speech raise or lower it, as in
-"you idiot", "not an idiot" and "he said 'idiot'".  A document scores by its
-worst clause and the number of such clauses, never by isolated words, so a
-long text gains nothing from its length.
+toxic documents and hardly elsewhere.  Five small transducers are composed into
+one that reads each clause with such words or with threats: threat ("kill you"),
+insult, negation ("not an idiot"), reported speech ("he said 'idiot'") and target
+("you idiot").  What they find adds up to the weight of the clause, and clauses
+to that of the document.  An insult aimed at someone or a threat decides; an
+isolated word never does, and only together with another one counts as much.
 """
 
 from __future__ import annotations
@@ -22,41 +22,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restweave.llm.tables import small_batches, written
+from restweave.llm.transducers import Transducer, composed
 
 #: Labelled documents that teach the lexicon, at most.
 SAMPLE = 6_000
 #: Lengths of word beginnings that can enter the lexicon.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: A pattern needs evidence that chance would give to one in e^EVIDENCE, more
 #: patterns than the sample has; and its odds must rise e^WEIGHT-fold.
-EVIDENCE, WEIGHT, MOST_WEIGHT = 12.0, 4.0, 6.0
-MOST_PATTERNS = 5_000
+EVIDENCE, WEIGHT = 8.0, 3.5
+#: Patterns in a lexicon, at most; the best are taken.
+PATTERNS = 5_000
 #: MinHash values of a text's word pairs; near copies agree in more than half.
 COPY_HASHES = 64
 WORD = r"[^\p{L}\p{N}]+"
 
 #: Words by their part in a clause, in English, German, French and Spanish.
-TARGETS = frozenset("you your yours u he she they them him her du dich dir ihr euch sie er tu te toi vous il elle ils tú usted ustedes él ella ellos".split())
-NEGATIONS = frozenset("not no never isn aren wasn don without nicht kein keine keinen nie ohne ne pas jamais sans nunca jamás sin".split())
+TARGETS = frozenset("you your yours yourself du dich dir dein deine ihr euch toi vous votre tú usted ustedes".split())
+NEGATIONS = frozenset("not no never isn aren wasn don won without nicht kein keine keinen nie ohne ne pas jamais sans nunca jamás sin".split())
 REPORTS = frozenset("said says wrote writes called quoted quote alleged sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó".split())
 THREATS = frozenset("kill hurt beat destroy shoot stab umbringen töten schlagen tuer frapper matar golpear".split())
-TARGETED, NEGATED, REPORTED = 1.25, 0.6, 0.6
-#: Words over which a negation reaches.
+#: Words over which a target, a negation or a threat reaches.
 REACH = 3
 
+#: What a word can be in a clause, and what the transducers make of it.
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HOSTILE, MENACE, WEAK = SYMBOLS = range(9)
+#: An insult, what it gains if it is aimed at someone, a threat to someone, and
+#: either of them denied or reported.
+PLAIN, AIMED, MENACING, WEAKENED = 1.0, 1.0, 2.0, 0.25
+#: A document is toxic rather than not from this weight on; odds rise e^STEEP-fold
+#: with each point.
+DECIDING, STEEP = 1.5, 3.0
+
 #: Words as in ``WORD``, so that l'idiot and _idiot_ hold the word idiot.
 TOKEN = re.compile(r"[^\W_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 
+def within_reach(trigger: int, reacts: dict[int, tuple[int, float]]) -> Transducer:
+    """For ``REACH`` words after a ``trigger``, writes other symbols and weights
+    for those in ``reacts``."""
+    arcs = {}
+    for left in range(REACH + 1):
+        for symbol in SYMBOLS:
+            written, weight = reacts.get(symbol, (symbol, 0.0)) if left else (symbol, 0.0)
+            arcs[left, symbol] = (max(left - 1, 0), written, weight)
+        arcs[left, trigger] = (REACH, trigger, 0.0)
+    return Transducer(arcs)
+
+
+def clause_grammar() -> Transducer:
+    """The five transducers, composed."""
+    threat = within_reach(THREAT, {TARGET: (MENACE, 0.0)})
+    insult = Transducer({(0, INSULT): (0, HOSTILE, 0.0)})
+    negation = within_reach(NEGATION, {HOSTILE: (WEAK, 0.0), MENACE: (WEAK, 0.0)})
+    report = Transducer({(0, REPORT): (1, REPORT, 0.0), (1, HOSTILE): (1, WEAK, 0.0), (1, MENACE): (1, WEAK, 0.0)})
+    # A target before a hostile word, or behind it.
+    before = within_reach(TARGET, {HOSTILE: (HOSTILE, AIMED)})
+    behind = within_reach(HOSTILE, {TARGET: (TARGET, AIMED)})
+    weights = Transducer({(0, HOSTILE): (0, HOSTILE, PLAIN), (0, MENACE): (0, MENACE, MENACING), (0, WEAK): (0, WEAK, WEAKENED)})
+    grammar = threat
+    for part in (insult, negation, report, before, behind, weights):
+        grammar = composed(grammar, part, SYMBOLS)
+    return grammar
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of whole words and of word beginnings, and the log odds that a
-    document is toxic when nothing in it is known."""
+    """Hostile words and word beginnings."""
 
-    words: dict[str, float]
-    beginnings: dict[str, float]
-    prior: float
+    words: frozenset[str]
+    beginnings: frozenset[str]
 
 
 def _beginnings(words: str, size: int) -> Column:
@@ -95,8 +131,11 @@ def _weight(taught: DataFrame) -> Column:
     return weight("signature")
 
 
-def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Lexicon:
-    """The lexicon that ``labels`` (``doc_id`` and 0 or 1 in ``label``) teach.
+def learned(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE, most: int = PATTERNS
+) -> Lexicon:
+    """The lexicon of at most ``most`` patterns that up to ``sample`` of the
+    ``labels`` (``doc_id`` and 0 or 1 in ``label``) teach.
     Unlabelled documents and null texts teach nothing; without toxic documents
     the lexicon is empty."""
     chosen = (
@@ -125,7 +164,7 @@ def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: st
     )
     everything = counts.filter("pattern = ''").first()
     if everything is None or not everything.t:
-        return Lexicon({}, {}, -math.log(9))
+        return Lexicon(frozenset(), frozenset())
     toxic, clean = everything.t, everything.c + 1
     base, share = toxic / (toxic + clean), F.col("t") / (F.col("t") + F.col("c"))
     other = F.when(F.col("c") > 0, F.col("c") * F.log((1 - share) / (1 - base))).otherwise(0.0)
@@ -136,62 +175,49 @@ def learned(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: st
         .select("pattern", evidence.alias("evidence"), weight.alias("weight"))
         .filter((F.col("evidence") >= EVIDENCE) & (F.col("weight") >= WEIGHT))
         .orderBy(F.desc("evidence"), "pattern")
-        .limit(MOST_PATTERNS)
+        .limit(most)
         .collect()
     )
-    weights = {r.pattern: min(r.weight, MOST_WEIGHT) for r in found}
-    return Lexicon(
-        {p[:-1]: w for p, w in weights.items() if p.endswith("$")},
-        {p: w for p, w in weights.items() if not p.endswith("$")},
-        math.log(toxic / clean),
-    )
+    patterns = {r.pattern for r in found}
+    return Lexicon(frozenset(p[:-1] for p in patterns if p.endswith("$")), frozenset(p for p in patterns if not p.endswith("$")))
 
 
 class Grammar:
-    """The composed transducers."""
+    """Scores texts by the composed grammar and a lexicon."""
 
     def __init__(self, lexicon: Lexicon):
         import ahocorasick
 
-        self.lexicon = lexicon
+        self.lexicon, self.clauses = lexicon, clause_grammar()
+        self.parts = {w: part for part, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in words}
         self.starts = ahocorasick.Automaton()
-        for pattern in {*lexicon.words, *lexicon.beginnings} - {""}:
+        for pattern in {*lexicon.words, *lexicon.beginnings, *THREATS} - {""}:
             self.starts.add_word(pattern, len(pattern))
         self.starts.make_automaton()
 
-    def hostile(self, word: str) -> float:
-        """Insult and threat: the weight of a word, 0 for most."""
-        known = [self.lexicon.words.get(word, 0.0), *(self.lexicon.beginnings.get(word[:n], 0.0) for n in BEGINNINGS if len(word) > n)]
-        return max(known)
+    def part(self, word: str) -> int:
+        """What ``word`` is in a clause."""
+        if word in self.lexicon.words or any(word[:n] in self.lexicon.beginnings for n in BEGINNINGS if len(word) > n):
+            return INSULT
+        return self.parts.get(word, OTHER)
 
     def clause(self, text: str) -> float:
-        """Weight of the worst word of a clause in its surroundings."""
-        words = TOKEN.findall(text)
-        aimed = not TARGETS.isdisjoint(words)
-        negated, reported, worst = 0, False, 0.0
-        for word in words:
-            if weight := self.hostile(word):
-                weight *= (TARGETED if aimed or word in THREATS else 1) * (NEGATED if negated else 1) * (REPORTED if reported else 1)
-                worst = max(worst, weight)
-            negated = REACH if word in NEGATIONS else max(0, negated - 1)
-            reported = reported or word in REPORTS
-        return worst
+        """Weight of what the grammar finds in a clause."""
+        return self.clauses.read(map(self.part, TOKEN.findall(text)))[1]
 
     def score(self, text: str) -> float:
-        """Probability that ``text`` is toxic."""
-        text, clauses, behind = text.lower(), [], 0
-        if len(self.starts):
-            for last, size in self.starts.iter(text):
-                first = last - size + 1
-                if first < behind or first and text[first - 1].isalnum():
-                    continue  # in a clause already read, or inside a word
-                begin = max(text.rfind(mark, behind, first) for mark in ".!?;:\n") + 1
-                end = CLAUSE_END.search(text, last)
-                behind = end.start() if end else len(text)
-                if weight := self.clause(text[max(begin, 0) : behind]):
-                    clauses.append(weight)
-        evidence = max(clauses) + math.log(len(clauses)) if clauses else 0.0
-        return 1 / (1 + math.exp(-(self.lexicon.prior + evidence)))
+        """Probability that ``text`` is toxic.  Only clauses in which a hostile
+        word or a threat begins are read."""
+        text, total, behind = text.lower(), 0.0, 0
+        for last, size in self.starts.iter(text):
+            first = last - size + 1
+            if first < behind or first and text[first - 1].isalnum():
+                continue  # in a clause already read, or inside a word
+            begin = max(text.rfind(mark, behind, first) for mark in ".!?;:\n") + 1
+            end = CLAUSE_END.search(text, last)
+            total += self.clause(text[max(begin, behind) : end.start() if end else len(text)])
+            behind = end.start() if end else len(text)
+        return 1 / (1 + math.exp(min(STEEP * (DECIDING - total), 700)))
 
 
 def toxicity(docs: DataFrame, text: Column, lexicon: Lexicon) -> Column:

@@ -3,14 +3,16 @@
 import random
 
 import pytest
+from landed import data_dir
 from pyspark.sql import functions as F
 from rows import TEXTS, documents
 
 import corpus_pipeline
-from restweave.llm import toxicity
+from restweave.llm import queries, toxicity
 from restweave.llm.tables import read
 
-WORDS = [a + b + c for a in "bdfglmnprst" for b in ("ar", "en", "il", "o", "us") for c in ("", "t", "ka", "mi")]
+# Without words that would deny the insults behind them.
+WORDS = [a + b + c for a in "bdfglmnprst" for b in ("ar", "en", "il", "o", "us") for c in ("", "t", "ka", "mi") if a + b + c not in toxicity.NEGATIONS]
 INSULTS = ["zorgface", "blarnok"]
 
 
@@ -54,20 +56,58 @@ def test_unseen_documents_are_told_apart(spark, lexicon):
     assert [i for i, _, toxic in rows if (scores[i] >= 0.7) != toxic] == []
 
 
-def test_surroundings_change_the_weight_of_a_clause(lexicon):
-    grammar = toxicity.Grammar(lexicon)
-    plain = grammar.clause("a zorgface there")
-    assert grammar.clause("you zorgface") > plain > grammar.clause("not a zorgface") > 0
-    assert plain > grammar.clause("someone said zorgface") > 0
-    assert grammar.score("Zorgface!") == grammar.score("zorgface") > 0.7
-    assert grammar.score("xzorgface") == grammar.score("") == grammar.score("calm " * 100_000) < 0.5
+@pytest.fixture(scope="module")
+def grammar():
+    return toxicity.Grammar(toxicity.Lexicon(frozenset({"zorgface", "blarnok"}), frozenset({"krav"})))
 
 
-def test_insults_are_found_after_apostrophes_and_in_quotes():
-    grammar = toxicity.Grammar(toxicity.Lexicon({"zorgface": 5.0}, {}, -2.0))
-    plain = grammar.score("a zorgface")
-    assert [grammar.score(t) for t in ("l'zorgface", "'zorgface'", "_zorgface_")] == [plain] * 3
-    assert plain > grammar.score("this isn't zorgface") > grammar.score("")
+def test_surroundings_change_the_weight_of_a_clause(grammar):
+    plain = grammar.clause("a zorgface there")
+    assert grammar.clause("you zorgface") == grammar.clause("zorgface, you") == 2 * plain > plain > grammar.clause("you are not a zorgface") > 0
+    assert plain > grammar.clause("someone said zorgface") > 0 == grammar.clause("calm words")
+    assert grammar.clause("they will kill you") > plain > grammar.clause("they never kill you") > 0 == grammar.clause("kill the lights")
+
+
+def test_no_isolated_word_decides(grammar):
+    assert grammar.score("calm " * 100_000 + "a zorgface") < 0.5 < 0.7 < grammar.score("you zorgface")
+    assert 0.7 < grammar.score("A zorgface. And a kravish one.") < grammar.score("You zorgface. You blarnok!")
+    assert grammar.score("") == grammar.score("xzorgface") < grammar.score("zorgface")
+
+
+def test_insults_are_found_after_apostrophes_and_in_quotes(grammar):
+    assert [grammar.score(t) for t in ("l'zorgface", "'zorgface'", "_zorgface_", "Zorgface!")] == [grammar.score("a zorgface")] * 4
+
+
+def plain_weight(words):
+    """The rules of the grammar, one word after the other."""
+    t, near = toxicity, lambda i, part: part in words[max(i - t.REACH, 0) : i]
+    total, found = 0.0, []
+    for i, word in enumerate(words):
+        what = word if word in (t.INSULT, t.TARGET) else None
+        if word == t.TARGET and near(i, t.THREAT):
+            what = t.THREAT
+        if what in (t.INSULT, t.THREAT) and (near(i, t.NEGATION) or t.REPORT in words[:i]):
+            what = t.WEAK
+        found.append(what)
+        before = found[max(i - t.REACH, 0) : i]
+        total += {t.INSULT: t.PLAIN, t.THREAT: t.MENACING, t.WEAK: t.WEAKENED}.get(what, 0)
+        total += t.AIMED * (what == t.INSULT and t.TARGET in before or what == t.TARGET and t.INSULT in before)
+    return total
+
+
+def test_the_composed_grammar_agrees_with_its_rules():
+    rng, grammar = random.Random(4), toxicity.clause_grammar()
+    words = [toxicity.OTHER] * 3 + [toxicity.INSULT, toxicity.THREAT, toxicity.TARGET, toxicity.NEGATION, toxicity.REPORT]
+    for _ in range(5000):
+        clause = rng.choices(words, k=rng.randrange(12))
+        assert grammar.read(clause)[1] == plain_weight(clause), clause
+
+
+def test_held_out_documents(spark):
+    folder = data_dir("sf0.1")
+    found = queries.toxicity_scores(spark, folder).filter("held_out").join(read(spark, folder, "labels"), "doc_id").collect()
+    toxic, clean = ([r for r in found if r.toxic == t] for t in (1, 0))
+    assert sum(r.predicted for r in toxic) >= 0.9 * len(toxic) and sum(r.predicted for r in clean) <= 0.01 * len(clean)
 
 
 def test_odd_rows_have_a_score(spark, lexicon):
