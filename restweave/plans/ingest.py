@@ -167,18 +167,30 @@ def _checked_records(spark: SparkSession, folder: str, spec_id: int) -> tuple[Da
     return rows.select("*", names(lost).alias("lost"), names(missing).alias("missing")), fields
 
 
-def quarantine_records(spark: SparkSession, folder: str, spec_ids: tuple[int, ...] = (2, 3, 4, 5, 7)) -> DataFrame:
-    """Records that typing would damage, with the names of the damaged
-    fields, instead of NULLs in the typed tables."""
-    damaged = [_checked_records(spark, folder, i)[0].where((F.size("lost") > 0) | (F.size("missing") > 0)) for i in spec_ids]
-    found = [d.select("response_id", "position", "spec_id", "lost", "missing", J.node_json("record").alias("record")) for d in damaged]
-    return reduce(DataFrame.unionByName, found)
+def write_checked(spark: SparkSession, folder: str, spec_id: int, out: str) -> None:
+    """Writes one spec's records to ``out``, which must be new: undamaged typed
+    rows to ``damaged=false``, the others to ``damaged=true`` with the names of
+    the damaged fields and the whole ``record`` as JSON.  One pass over the
+    responses gives both."""
+    rows, fields = _checked_records(spark, folder, spec_id)
+    damaged = (F.size("lost") > 0) | (F.size("missing") > 0)
+    typed = [F.col("_typed").getField(f.name).alias(f.name) for f in fields]
+    record = F.when(damaged, J.node_json("record")).alias("record")
+    rows.select(*RESPONSE_COLS, "position", *typed, "lost", "missing", record, damaged.alias("damaged")).write.partitionBy("damaged").parquet(out)
 
 
-def write_checked(spark: SparkSession, folder: str, spec_id: int, typed_path: str, quarantine_path: str) -> None:
-    """Writes one spec's undamaged records to its typed table and the others
-    to a quarantine table.  Both paths must be new."""
-    rows, fields = _checked_records(spark, folder, spec_id)
-    whole = rows.where((F.size("lost") == 0) & (F.size("missing") == 0))
-    whole.select(*RESPONSE_COLS, "position", *[F.col("_typed").getField(f.name).alias(f.name) for f in fields]).write.parquet(typed_path)
-    quarantine_records(spark, folder, (spec_id,)).write.parquet(quarantine_path)
+QUARANTINE = "response_id long, position int, spec_id long, lost array<string>, missing array<string>, record string"
+
+
+def quarantine_records(spark: SparkSession, folder: str, spec_ids: tuple[int, ...] = (2, 3, 4, 5, 7), out: str | None = None) -> DataFrame:
+    """Records that typing would damage, with the names of the damaged fields,
+    instead of NULLs in the typed tables.
+
+    Each spec's records are written to ``out/spec-<id>`` by :func:`write_checked`;
+    ``out`` is by default a new folder under the checkpoint folder."""
+    out = out or scratch_path(spark, "checked")
+    tables = [os.path.join(out, f"spec-{i}") for i in spec_ids]
+    for spec_id, table in zip(spec_ids, tables):
+        write_checked(spark, folder, spec_id, table)
+    found = [spark.read.schema(f"{QUARANTINE}, damaged boolean").parquet(table).where("damaged").drop("damaged") for table in tables]
+    return reduce(DataFrame.unionByName, found)

@@ -127,6 +127,14 @@ def failed_requests(spark: SparkSession, folder: str, where: Column | None = Non
     )
 
 
+def failed_requests_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All failed requests as written to the failures table ``out``, a new
+    folder, by default under the checkpoint folder."""
+    out, failed = out or scratch_path(spark, "failures"), failed_requests(spark, folder)
+    failed.write.parquet(out)
+    return spark.read.schema(failed.schema).parquet(out)
+
+
 def failed_requests_of(spark: SparkSession, folder: str, *spec_ids: int) -> DataFrame:
     """Failed requests of the given specs, or of all, with secret parameter values in the
     request URL replaced by ``***`` so the table can be shared."""
