@@ -70,7 +70,7 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts landed more than an hour after they were sent, and whether
     they landed after the rest of their run."""
-    a = attempts(spark, folder).withColumn("delay_s", Q.seconds_between("landed_at", "requested_at"))
+    a = attempts(spark, folder, bodies=False).withColumn("delay_s", Q.seconds_between("landed_at", "requested_at"))
     late = F.col("delay_s") > 3600
     on_time_end = a.where(~late).groupBy("run_id").agg(F.max("landed_at").alias("_run_landed"))
     return (
@@ -210,7 +210,7 @@ def request_params(spark: SparkSession, folder: str) -> DataFrame:
     the page and key columns."""
     from restweave.functions.urls import endpoint_url, query_params
 
-    a = attempts(spark, folder).groupBy(*Q.REQUEST).agg(
+    a = attempts(spark, folder, bodies=False).groupBy(*Q.REQUEST).agg(
         F.any_value("page").alias("page"), F.any_value("request_key").alias("request_key")
     )
     p = a.withColumn("params", query_params("request_url"))
@@ -235,7 +235,7 @@ def backoff_check(spark: SparkSession, folder: str) -> DataFrame:
     """Retries and the wait before them: requested_at minus the previous
     attempt's requested_at and response time (the timeout when it never
     answered), against 2 s before attempt 2 and 4 s before attempt 3."""
-    a = attempts(spark, folder).select(
+    a = attempts(spark, folder, bodies=False).select(
         "response_id", "run_id", "request_url", "attempt", "requested_at", "elapsed_ms"
     )
     prev = a.select(
@@ -266,7 +266,7 @@ def throttle_check(spark: SparkSession, folder: str) -> DataFrame:
 
     A task sends a bounded number of requests (its pages or keys), so the
     window per task stays small."""
-    a = attempts(spark, folder, F.col("attempt") == 1)
+    a = attempts(spark, folder, F.col("attempt") == 1, bodies=False)
     w = Window.partitionBy("run_id", "partition_id").orderBy("requested_at", "response_id")
     gaps = a.withColumn("_gap", Q.seconds_between(F.col("requested_at"), F.lag("requested_at").over(w)))
     return gaps.groupBy("run_id", "partition_id").agg(
@@ -279,7 +279,7 @@ def throttle_check(spark: SparkSession, folder: str) -> DataFrame:
 def straggler_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Tasks that ran more than twice the lower median task duration of their
     run (runs with at least two tasks)."""
-    a = attempts(spark, folder)
+    a = attempts(spark, folder, bodies=False)
     end = F.col("requested_at") + F.make_dt_interval(
         secs=F.coalesce(F.col("elapsed_ms") / 1000.0, F.lit(REQUEST_TIMEOUT_S)).cast("decimal(18,6)")
     )
@@ -366,7 +366,7 @@ def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Ranking uses a global sort rather than a per-spec window, because one
     spec's keys can be most of the table."""
-    a = attempts(spark, folder, F.col("request_key").isNotNull())
+    a = attempts(spark, folder, F.col("request_key").isNotNull(), bodies=False)
     per_key = a.groupBy("spec_id", "request_key").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_distinct("page").alias("pages")
     )
@@ -389,7 +389,7 @@ def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per spec: exact count of latencies and approximate p50/p90/p99 from a
     mergeable quantile sketch (rank error at most 1/10000 of n), each an
     observed latency."""
-    a = attempts(spark, folder, F.col("elapsed_ms").isNotNull())
+    a = attempts(spark, folder, F.col("elapsed_ms").isNotNull(), bodies=False)
     q = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], 10000)
     return a.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "spec_id", "n",
@@ -406,7 +406,7 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Hot request keys per spec: keys taking at least 5% of the spec's
     keyed attempts.  Per-key counts come from a map-side combined
     aggregation, so they are exact and the hot key never concentrates."""
-    a = attempts(spark, folder, F.col("request_key").isNotNull())
+    a = attempts(spark, folder, F.col("request_key").isNotNull(), bodies=False)
     per_key = a.groupBy("spec_id", "request_key").agg(F.count(F.lit(1)).alias("attempts"))
     totals = per_key.groupBy("spec_id").agg(F.sum("attempts").alias("_n"))
     return (

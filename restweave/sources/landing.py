@@ -12,11 +12,13 @@ The landing folder holds one Parquet table per name:
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from restweave.session import prepare
+from restweave.session import checkpointed, prepare
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,15 +31,48 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def attempts(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+def attempts(spark: SparkSession, folder: str, where: Column | None = None, bodies: bool = True) -> DataFrame:
     """Distinct attempts, those that satisfy ``where``: landed copies of one
     ``response_id`` count once.
 
     Copies are equal in every column, so keeping any one is exact and
-    filtering first changes nothing.  Spark cannot move a filter below the
-    de-duplication by itself; given here, it reaches the Parquet scan and
-    only what is asked for is shuffled."""
-    return _filtered(spark, folder, where).dropDuplicates(["response_id"])
+    filtering first changes nothing; given here, a filter reaches the Parquet
+    scan.  Without ``bodies`` what is left of an attempt is small, and copies are
+    dropped by a plain shuffle."""
+    landed = _filtered(spark, folder, where)
+    return without_copies(landed) if bodies else landed.drop("body").dropDuplicates(["response_id"])
+
+
+#: Copied ids that are broadcast at a time, about 50 bytes each.
+BROADCAST_IDS = 1_000_000
+
+
+def without_copies(landed: DataFrame, key: str = "response_id") -> DataFrame:
+    """Rows of Parquet files, those with the same ``key`` once.
+
+    Few rows are copies, so whole rows are never shuffled to find them.  The keys
+    that occur more than once are found by the addresses of their rows (file and
+    row number) and broadcast; the scan then drops all copies but the first.  If
+    there are too many, the files are dealt into groups, each of which gets the
+    keys that occur in it."""
+    path = F.col("_metadata.file_path")
+    address = F.struct(F.xxhash64(path).alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = landed.select(F.col(key), address.alias("_at"))
+    first = rows.groupBy(key).agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    first = checkpointed(first)
+    groups = -(-first.count() // BROADCAST_IDS)
+    if not groups:
+        return landed
+
+    def kept(part: DataFrame, copied: DataFrame) -> DataFrame:
+        found = part.select("*", address.alias("_at")).join(F.broadcast(copied), key, "left")
+        return found.where(F.col("_first").isNull() | (F.col("_at") == F.col("_first"))).select(*landed.columns)
+
+    if groups == 1:
+        return kept(landed, first)
+    group = F.pmod(F.xxhash64(path), F.lit(groups))
+    placed = checkpointed(landed.select(F.col(key), group.alias("_group")).distinct().join(first, key))
+    return reduce(DataFrame.unionByName, [kept(landed.where(group == i), placed.where(F.col("_group") == i).drop("_group")) for i in range(groups)])
 
 
 def judged_attempts(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:

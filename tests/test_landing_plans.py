@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
 from landed import data_dir
+from pyspark.sql import functions as F
 
 from restweave.operators import requests as Q
 from restweave.plans import ingest, requests
 from restweave.plans.audit import parse_entries
+from restweave.sources import landing
 
 
 def plan(df):
@@ -31,3 +34,17 @@ def test_message_ends_where_its_entry_does(spark):
     rows = [("f", 1, 3, entry + "\nTraceback (most recent call last):\n  File x"), ("f", 9, 1, entry[:-7] + " cut")]
     found = parse_entries(spark.createDataFrame(rows, "log_file string, line_no long, n_lines int, text string")).collect()
     assert [r.message for r in found] == ['HTTP 500: {"x":"y"}', 'HTTP 500: {"x" cut']
+
+
+@pytest.mark.parametrize("most", [landing.BROADCAST_IDS, 7])
+def test_copies_are_dropped_at_the_scan(spark, tmp_path, monkeypatch, most):
+    """Copies in one file and in several; one response has a third of all rows."""
+    monkeypatch.setattr(landing, "BROADCAST_IDS", most)
+    rows = [(i % 60 if i % 3 else 1000, f"body {i % 60 if i % 3 else 1000}") for i in range(300)] + [(2000 + i, "once") for i in range(50)]
+    spark.createDataFrame(rows, "response_id long, body string").repartition(4).write.parquet(str(tmp_path / "api_responses.parquet"))
+    found = landing.attempts(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == sorted(set(rows))
+    assert sorted(map(tuple, landing.attempts(spark, str(tmp_path), F.col("response_id") > 1999).collect())) == sorted(set(rows[300:]))
+    # Nothing but keys and addresses is shuffled.
+    shown = found._jdf.queryExecution().executedPlan().toString()
+    assert "body" in shown and not [line for line in shown.splitlines() if " Exchange" in line and "body" in line]
