@@ -38,9 +38,14 @@ def attempts(spark: SparkSession, folder: str, where: Column | None = None, bodi
     Copies are equal in every column, so keeping any one is exact and
     filtering first changes nothing; given here, a filter reaches the Parquet
     scan.  Without ``bodies`` what is left of an attempt is small, and copies are
-    dropped by a plain shuffle."""
+    dropped by a plain shuffle.  So they are where the files are too few to keep
+    all cores busy: their rows have to be spread anyway."""
     landed = _filtered(spark, folder, where)
-    return without_copies(landed) if bodies else landed.drop("body").dropDuplicates(["response_id"])
+    if not bodies:
+        landed = landed.drop("body")
+    elif landed.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return without_copies(landed)
+    return landed.dropDuplicates(["response_id"])
 
 
 #: Copied ids that are broadcast at a time, about 50 bytes each.

@@ -4,7 +4,6 @@ import re
 
 import pytest
 from landed import data_dir
-from pyspark.sql import functions as F
 
 from restweave.operators import requests as Q
 from restweave.plans import ingest, requests
@@ -42,9 +41,10 @@ def test_copies_are_dropped_at_the_scan(spark, tmp_path, monkeypatch, most):
     monkeypatch.setattr(landing, "BROADCAST_IDS", most)
     rows = [(i % 60 if i % 3 else 1000, f"body {i % 60 if i % 3 else 1000}") for i in range(300)] + [(2000 + i, "once") for i in range(50)]
     spark.createDataFrame(rows, "response_id long, body string").repartition(4).write.parquet(str(tmp_path / "api_responses.parquet"))
-    found = landing.attempts(spark, str(tmp_path))
-    assert sorted(map(tuple, found.collect())) == sorted(set(rows))
-    assert sorted(map(tuple, landing.attempts(spark, str(tmp_path), F.col("response_id") > 1999).collect())) == sorted(set(rows[300:]))
+    landed = landing.raw_attempts(spark, str(tmp_path))
+    found = landing.without_copies(landed)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, landing.attempts(spark, str(tmp_path)).collect())) == sorted(set(rows))
+    assert sorted(map(tuple, landing.without_copies(landed.where("response_id > 1999")).collect())) == sorted(set(rows[300:]))
     # Nothing but keys and addresses is shuffled.
     shown = found._jdf.queryExecution().executedPlan().toString()
     assert "body" in shown and not [line for line in shown.splitlines() if " Exchange" in line and "body" in line]
