@@ -19,3 +19,8 @@ def _body_scans(df):
 )
 def test_bodies_are_shaped_once(spark, report, scans):
     assert _body_scans(report(spark, data_dir("sf0.001"))) == scans
+
+
+def test_schema_paths_are_counted_without_record_keys(spark):
+    plan = binding.resolve_schema_paths(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan
