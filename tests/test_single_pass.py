@@ -3,7 +3,7 @@
 import pytest
 from landed import data_dir
 
-from restweave.plans import binding
+from restweave.plans import binding, schema_inference
 
 
 def _body_scans(df):
@@ -15,6 +15,7 @@ def _body_scans(df):
     ("report", "scans"),
     [
         (binding.binding_mismatch_report, 1),
+        (schema_inference.schema_drift_by_day, 1),
     ],
 )
 def test_bodies_are_shaped_once(spark, report, scans):
