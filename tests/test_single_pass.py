@@ -3,7 +3,7 @@
 import pytest
 from landed import data_dir
 
-from restweave.plans import binding, record_views, schema_inference
+from restweave.plans import binding, entities, record_views, schema_inference
 
 
 def _body_scans(df):
@@ -17,6 +17,7 @@ def _body_scans(df):
         (binding.binding_mismatch_report, 1),
         (schema_inference.schema_drift_by_day, 1),
         (record_views.short_pages, 1),  # for the pages requested; counts are kept in a table
+        (entities.shipment_status_durations, 0),
     ],
 )
 def test_bodies_are_shaped_once(spark, report, scans):
