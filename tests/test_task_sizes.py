@@ -3,7 +3,7 @@
 import pytest
 from landed import data_dir
 
-from restweave.plans import binding
+from restweave.plans import binding, ingest
 from restweave.sources import landing
 
 
@@ -21,6 +21,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
     "job",
     [
         binding.coerce_long,
+        lambda spark, folder: ingest._checked_records(spark, folder, 2)[0],
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
