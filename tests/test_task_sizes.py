@@ -3,7 +3,7 @@
 import pytest
 from landed import data_dir
 
-from restweave.plans import binding, ingest
+from restweave.plans import binding, entities, ingest
 from restweave.sources import landing
 
 
@@ -22,6 +22,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
     [
         binding.coerce_long,
         lambda spark, folder: ingest._checked_records(spark, folder, 2)[0],
+        entities.order_lines_exploded,
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
