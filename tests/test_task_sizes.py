@@ -24,6 +24,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
         lambda spark, folder: ingest._checked_records(spark, folder, 2)[0],
         entities.order_lines_exploded,
         binding.coerce_boolean,
+        lambda spark, folder: ingest.spec_records(spark, folder, 4),
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
