@@ -3,7 +3,7 @@
 import pytest
 from landed import data_dir
 
-from restweave.plans import binding, entities, ingest
+from restweave.plans import binding, entities, ingest, schema_inference
 from restweave.sources import landing
 
 
@@ -25,6 +25,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
         entities.order_lines_exploded,
         binding.coerce_boolean,
         lambda spark, folder: ingest.spec_records(spark, folder, 4),
+        schema_inference.profile_field_types,
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
