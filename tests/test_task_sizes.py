@@ -27,6 +27,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
         lambda spark, folder: ingest.spec_records(spark, folder, 4),
         schema_inference.profile_field_types,
         binding.coerce_timestamp,
+        binding.coerce_double,
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
