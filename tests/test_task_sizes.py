@@ -28,6 +28,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
         schema_inference.profile_field_types,
         binding.coerce_timestamp,
         binding.coerce_double,
+        binding.bind_by_name,
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
