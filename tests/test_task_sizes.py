@@ -29,6 +29,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
         binding.coerce_timestamp,
         binding.coerce_double,
         binding.bind_by_name,
+        schema_inference.sample_schema_inference,
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
