@@ -30,6 +30,7 @@ def test_responses_of_one_file_are_spread(spark, tmp_path, monkeypatch):
         binding.coerce_double,
         binding.bind_by_name,
         schema_inference.sample_schema_inference,
+        lambda spark, folder: ingest.typed_table(spark, folder, 2, ingest.SHIPMENT_KEYS),
     ],
 )
 def test_job_shapes_spread_responses(spark, monkeypatch, job):
