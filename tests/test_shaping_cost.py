@@ -36,6 +36,20 @@ def test_lines_are_parsed_once_for_all_members(spark):
     assert plan.count("from_json(StructField(sku") == 1 and "size(CASE WHEN" not in plan
 
 
+def test_common_timestamps_are_classed_by_a_cast(spark):
+    prepare(spark)
+    texts = ["2024-02-29T23:59:58", "2020-W53-7", "20240630T081500Z", "2025-02-29", "2024", "depot"]
+    df = spark.createDataFrame([(1, json.dumps(texts))], "id long, body string")
+    classed = R.explode_records(df, None).orderBy("position").select(value_class(F.col("record")).alias("class"))
+    assert [r[0] for r in classed.collect()] == ["timestamp"] * 3 + ["string"] * 3
+    assert "try_cast" in str(value_class(F.col("record"))).lower()
+
+
+def test_records_behind_the_sample_are_not_sorted(spark):
+    plan = _plan(schema_inference.sample_schema_inference(spark, data_dir("sf0.001"), 7))
+    assert "<= 7)" in plan.split("WindowGroupLimit")[-1]
+
+
 def test_repeated_member_of_a_record_keeps_first_place_and_last_value(spark):
     prepare(spark)
     df = spark.createDataFrame([(1, '{"a":{"x":1,"y":2,"x":"3"},"b":0,"a.y":4,"b":null}')], "id long, body string")
