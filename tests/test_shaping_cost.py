@@ -10,6 +10,7 @@ from restweave.operators import records as R
 from restweave.plans import binding, entities, ingest, schema_inference
 from restweave.plans.schema_inference import value_class
 from restweave.session import prepare
+from restweave.sources import landing
 
 
 def _plan(df):
@@ -59,3 +60,21 @@ def test_repeated_member_of_a_record_keeps_first_place_and_last_value(spark):
     df = spark.createDataFrame([(1, '{"a":{"x":1,"y":2,"x":"3"},"b":0,"a.y":4,"b":null}')], "id long, body string")
     leaves = R.flatten_records(R.explode_records(df, None)).select(F.inline("leaves"))
     assert [(r.key, r.kind, r.text) for r in leaves.collect()] == [("a.x", "string", "3"), ("a.y", "number", "4"), ("b", "null", None)]
+
+
+def test_only_the_first_responses_with_records_are_searched_for_the_sample(spark, tmp_path, monkeypatch):
+    # Made-up responses: the earliest has no record, later ones have two each.
+    rows = [(i, 1, 200, 100 - i, json.dumps({"r": [] if i == 9 else [{f"k{i}": 1}, {"z": 2}]})) for i in range(10)]
+    landed = spark.createDataFrame(rows, "response_id long, spec_id long, status int, at long, body string")
+    landed.selectExpr("* except (at)", "timestamp_seconds(at) AS requested_at").write.parquet(str(tmp_path / "api_responses.parquet"))
+    read = []
+
+    def noted(*args):
+        read.append(landing.attempts(*args))
+        return read[-1]
+
+    monkeypatch.setattr(schema_inference, "attempts", noted)
+    monkeypatch.setattr(schema_inference.S, "spec_paths", lambda spark, folder: {1: "r"})
+    found = schema_inference.sample_schema_inference(spark, str(tmp_path), 3).orderBy("first_seen").collect()
+    assert [(r.name, r.records_with_key, r.sample_size) for r in found] == [("k8", 1, 3), ("z", 1, 3), ("k7", 1, 3)]
+    assert sorted(r.response_id for r in read[-1].collect()) == [6, 7, 8]
